@@ -98,20 +98,10 @@ def address_key(parts: Iterable[str | Column]) -> Column:
     return clean_text(F.upper(join_parts(parts)))
 
 
-def lookup_street_type(
-    df: DataFrame,
-    suffixes: DataFrame,
-    column: str,
-    out: str,
-    spelling_col: str = "street_type_c1",
-    standard_col: str = "std_street_type_c1",
-) -> DataFrame:
-    """Add ``out``: the cleaned street type, replaced by its standard when the
-    suffix table lists it, ignoring case.
-
-    The suffix table is reduced to one standard per upper-cased spelling and
-    joined with a size-checked broadcast, so the feed side never shuffles.
-    """
+def street_type_lookup(suffixes: DataFrame, spelling_col: str = "street_type_c1",
+                       standard_col: str = "std_street_type_c1") -> DataFrame:
+    """The suffix table as one standard per upper-cased spelling, hinted for broadcast
+    when its size check passes. Build it once per job and reuse it."""
     from ridgeline.operators.joins import small_side
 
     lookup = (
@@ -120,6 +110,16 @@ def lookup_street_type(
         .groupBy("_sfx_key")
         .agg(F.min("_sfx_std").alias("_sfx_std"))
     )
+    return small_side(lookup)
+
+
+def lookup_street_type(df: DataFrame, lookup: DataFrame, column: str, out: str) -> DataFrame:
+    """Add ``out``: the cleaned street type, replaced by its standard when the
+    lookup (from :func:`street_type_lookup`) lists it, ignoring case.
+
+    The lookup is a bounded dictionary joined by broadcast, so the feed side
+    never shuffles for it.
+    """
     cleaned = df.withColumn(out, clean_text(F.coalesce(F.col(column).cast("string"), F.lit(""))))
-    joined = cleaned.join(small_side(lookup), F.upper(cleaned[out]) == F.col("_sfx_key"), "left")
+    joined = cleaned.join(lookup, F.upper(cleaned[out]) == F.col("_sfx_key"), "left")
     return joined.withColumn(out, F.coalesce(F.col("_sfx_std"), F.col(out))).drop("_sfx_key", "_sfx_std")

@@ -60,14 +60,15 @@ THREE_RULES = (
 )
 
 
-def feed_keys(feed: DataFrame, suffixes: DataFrame, strip_zeros: bool = True) -> DataFrame:
+def feed_keys(feed: DataFrame, lookup: DataFrame, strip_zeros: bool = True) -> DataFrame:
     """Add the matching keys ``k_full``, ``k_alt``, ``k_no_suite`` and ``k_zip`` to a feed.
 
     Nulls count as empty strings. The house number loses leading zeros when
     ``strip_zeros``; ``alt`` uses it without a single trailing letter; the
-    street type is cleaned and standardized through ``suffixes``.
+    street type is cleaned and standardized through ``lookup``
+    (:func:`ridgeline.functions.address.street_type_lookup`).
     """
-    typed = lookup_street_type(feed, suffixes, "street_type", "_k_type")
+    typed = lookup_street_type(feed, lookup, "street_type", "_k_type")
     number = strip_leading_zeros("street_number") if strip_zeros else F.coalesce(
         F.col("street_number").cast("string"), F.lit(""))
     typed = typed.withColumn("_k_number", number)
@@ -81,9 +82,9 @@ def feed_keys(feed: DataFrame, suffixes: DataFrame, strip_zeros: bool = True) ->
     return keyed.drop("_k_type", "_k_number")
 
 
-def parcel_keys(parcels: DataFrame, suffixes: DataFrame) -> DataFrame:
+def parcel_keys(parcels: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``k_full``, ``k_no_suite``, ``k_raw`` and ``k_zip`` to parcels (house numbers as given)."""
-    typed = lookup_street_type(parcels, suffixes, "situs_mode", "_k_type")
+    typed = lookup_street_type(parcels, lookup, "situs_mode", "_k_type")
     street = ["situs_house_number", "situs_direction", "situs_street_name", "_k_type", "situs_quadrant"]
     keyed = typed.withColumns({
         "k_full": address_key([*street, "situs_unit_number"]),

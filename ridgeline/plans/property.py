@@ -23,6 +23,7 @@ from ridgeline.functions.address import (
     standardize_address,
     standardize_state,
     standardize_units,
+    street_type_lookup,
 )
 from ridgeline.operators.linkage import (
     FEED_ADDRESS_COLUMNS,
@@ -92,7 +93,7 @@ def standardize_state_names(spark: SparkSession, data: str) -> DataFrame:
 
 def feed_address_keys(spark: SparkSession, data: str) -> DataFrame:
     """Matching keys (full, alt, no_suite, zip) of every feed row."""
-    suffixes = read_table(spark, data, "street_suffixes")
+    suffixes = street_type_lookup(read_table(spark, data, "street_suffixes"))
     parts = []
     for feed, df in _feeds(spark, data):
         keyed = feed_keys(df, suffixes)
@@ -104,7 +105,8 @@ def feed_address_keys(spark: SparkSession, data: str) -> DataFrame:
 
 def parcel_address_keys(spark: SparkSession, data: str) -> DataFrame:
     """Matching keys (full, no_suite, raw, zip) of every parcel."""
-    keyed = parcel_keys(read_table(spark, data, "parcels"), read_table(spark, data, "street_suffixes"))
+    keyed = parcel_keys(read_table(spark, data, "parcels"),
+                        street_type_lookup(read_table(spark, data, "street_suffixes")))
     return keyed.select("apn", F.col("k_full").alias("full"), F.col("k_no_suite").alias("no_suite"),
                         F.col("k_raw").alias("raw"), F.col("k_zip").alias("zip"))
 
@@ -127,7 +129,7 @@ def _enrich_feed(feed_df: DataFrame, parcels: DataFrame, suffixes: DataFrame,
 def enrich_rows(spark: SparkSession, data: str, address_only: bool = False,
                 parcel_payload: Sequence[str] = ("apn",)) -> list[tuple[str, DataFrame, list[str]]]:
     """Per feed: (feed, enriched rows, the feed's input columns)."""
-    suffixes = read_table(spark, data, "street_suffixes")
+    suffixes = street_type_lookup(read_table(spark, data, "street_suffixes"))
     parcels = _kept_parcels(read_table(spark, data, "parcels"), suffixes)
     out = []
     for feed, df in _feeds(spark, data):
@@ -141,12 +143,10 @@ def _enrich_result(parts, with_document: bool) -> DataFrame:
     cols = [F.col("k_full").alias("full"), F.col("k_alt").alias("alt"), F.col("k_no_suite").alias("no_suite"),
             F.col("k_zip").alias("zip"), F.col("p_apn").alias("apn"), F.col("p_full").alias("parcel_full"),
             F.col("p_raw").alias("parcel_raw")]
-    head = [F.lit(None).alias("feed")]
     selected = []
     for feed, rows, _ in parts:
         lead = [F.lit(feed).alias("feed")] + ([F.col("document_number")] if with_document else [])
         selected.append(rows.select(*lead, *cols))
-    del head
     return _union(selected)
 
 
@@ -204,7 +204,7 @@ def match_rate_by_zip(spark: SparkSession, data: str) -> DataFrame:
 # --- three-rule reconciliation ------------------------------------------------------
 
 def _reconcile_parts(spark: SparkSession, data: str):
-    suffixes = read_table(spark, data, "street_suffixes")
+    suffixes = street_type_lookup(read_table(spark, data, "street_suffixes"))
     parcels_in = add_row_id(read_table(spark, data, "parcels"), "row_id", materialize=False)
     parcel_cols = [c for c in parcels_in.columns if c != "row_id"]
     parcels = keep_linkable(parcel_keys(parcels_in, suffixes), parcel_cols)
