@@ -8,6 +8,7 @@ nothing is shuffled and no Python runs per row.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,12 +42,18 @@ def _map_literal(pairs: Iterable[tuple[str, str]]) -> Column:
     return F.create_map(*args)
 
 
+@lru_cache(maxsize=8)
+def _cached_map(pairs: tuple[tuple[str, str], ...]) -> Column:
+    # Built once per process: the map has hundreds of literal entries.
+    return _map_literal(pairs)
+
+
 def rewrite_words(c: str | Column, pairs: Iterable[tuple[str, str]]) -> Column:
     """Replace every space-separated word that is a key of ``pairs`` by its value.
 
     One lookup per word in a literal map; words not in the map are kept.
     """
-    mapping = _map_literal(pairs)
+    mapping = _cached_map(tuple(pairs))
     words = F.split(_col(c), " ")
     return F.array_join(F.transform(words, lambda w: F.coalesce(F.try_element_at(mapping, w), w)), " ")
 
@@ -67,7 +74,7 @@ def standardize_units(c: str | Column) -> Column:
 def standardize_state(c: str | Column) -> Column:
     """Two-letter code when the trimmed, upper-cased value is a full state name, else the value."""
     value = _col(c)
-    code = F.try_element_at(_map_literal(STATE_CODES), F.upper(F.trim(value)))
+    code = F.try_element_at(_cached_map(STATE_CODES), F.upper(F.trim(value)))
     return F.coalesce(code, value)
 
 

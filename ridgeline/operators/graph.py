@@ -65,21 +65,33 @@ def _next_level(frontier: DataFrame, edges: DataFrame, visited: DataFrame) -> Da
     return reached.join(visited, "id", "left_anti")
 
 
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def bfs_levels(edges: DataFrame, source: int, max_depth: int = 10) -> DataFrame:
-    """(id, distance) for every vertex reachable from ``source`` within ``max_depth`` levels."""
+    """(id, distance) for every vertex reachable from ``source`` within ``max_depth`` levels.
+
+    Each new level is checkpointed once; the visited set is the union of the
+    checkpointed levels, so no level is recomputed and the plan stays flat.
+    """
     spark = edges.sparkSession
     checkpoint_root(spark)
     graph = _prepare_edges(edges)
     frontier = _start(spark, source)
-    visited = frontier.withColumn("distance", F.lit(0))
+    levels = [frontier.withColumn("distance", F.lit(0))]
     try:
         for level in range(1, max_depth + 1):
-            nxt = _next_level(frontier, graph, visited.select("id")).checkpoint(eager=True)
+            visited = _union_all([lv.select("id") for lv in levels])
+            nxt = _next_level(frontier, graph, visited).checkpoint(eager=True)
             if nxt.isEmpty():
                 break
-            visited = visited.unionByName(nxt.withColumn("distance", F.lit(level))).checkpoint(eager=True)
+            levels.append(nxt.withColumn("distance", F.lit(level)))
             frontier = nxt
-        return visited
+        return _union_all(levels)
     finally:
         graph.unpersist()
 
@@ -94,7 +106,7 @@ def degrees_of_separation(edges: DataFrame, source: int, target: int, max_depth:
     checkpoint_root(spark)
     graph = _prepare_edges(edges)
     frontier = _start(spark, source)
-    visited = frontier
+    levels = [frontier]
     distance, directions = None, 0
     try:
         for level in range(1, max_depth + 1):
@@ -103,10 +115,10 @@ def degrees_of_separation(edges: DataFrame, source: int, target: int, max_depth:
             if hits:
                 distance, directions = level, hits
                 break
-            nxt = _next_level(frontier, graph, visited).checkpoint(eager=True)
+            nxt = _next_level(frontier, graph, _union_all(levels)).checkpoint(eager=True)
             if nxt.isEmpty():
                 break
-            visited = visited.unionByName(nxt).checkpoint(eager=True)
+            levels.append(nxt)
             frontier = nxt
     finally:
         graph.unpersist()
