@@ -135,6 +135,11 @@ def item_similarities(spark: SparkSession, data: str) -> DataFrame:
     return similarity.item_similarities(_ratings(spark, data))
 
 
+def similarity_pair_load(spark: SparkSession, data: str) -> DataFrame:
+    """Co-rating pairs each user adds to the similarity self-join, to size it before running it."""
+    return similarity.pair_load(_ratings(spark, data))
+
+
 def similar_movies(spark: SparkSession, data: str, movie_id: int = 2571, min_score: float = 0.97,
                    min_pairs: int = 50, k: int = 10) -> DataFrame:
     """Titles most similar to one title, scores and support strictly above the thresholds."""
