@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -63,37 +64,61 @@ def _compresses_like_prose(text: bytes, compressor: zstandard.ZstdCompressor) ->
     return bad <= BAD_CHUNK_SHARE * len(chunks)
 
 
+class Quality(NamedTuple):
+    """Measures of one text. word_chars counts characters in words, n_dup_lines the lines
+    with a word that equal an earlier one; base_failed says that the text has too few words
+    or repeats too many of them; kept is the verdict."""
+    n_words: int
+    word_chars: int
+    n_symbols: int
+    n_dup_lines: int
+    n_repeat_words: int
+    base_failed: bool
+    kept: bool
+
+
+class Judge:
+    """Judges the texts of one task."""
+
+    def __init__(self) -> None:
+        self.hashes = WordHashes()
+        self.compressor = zstandard.ZstdCompressor(level=3, write_content_size=False)
+
+    def quality(self, text: bytes) -> Quality:
+        words = text.split()
+        repeated = _repeated_words(self.hashes.of(words))
+        failed = len(words) < LEAST_WORDS or 100 * repeated > MOST_REPEATED_PERCENT * len(words)
+        return Quality(len(words), len(text.translate(None, _NOT_COUNTED)), len(text) - len(text.translate(None, SYMBOLS)),
+                       _repeated_lines(text), repeated, failed, not failed and _compresses_like_prose(text, self.compressor))
+
+
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Measures and verdict for every row of ``docs``.
+    """The id and all measures of ``Quality`` for every row of ``docs``.
 
-    Returns the id with n_words, word_chars (characters in words), n_symbols,
-    n_dup_lines (lines with a word that equal an earlier one), n_repeat_words,
-    base_failed (too few words, or too many of them repeated) and kept. A null text
-    counts as empty, so it fails. Repeated rows are judged alike; other columns of
-    ``docs`` are ignored.
+    A null text counts as empty, so it fails. Repeated rows are judged alike; other
+    columns of ``docs`` are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, compressor = WordHashes(), zstandard.ZstdCompressor(level=3, write_content_size=False)
+        judge = Judge()
         for batch in batches:
-            counts: list[tuple[int, ...]] = []
-            for text in texts(batch.column("text")):
-                words = text.split()
-                repeated = _repeated_words(hashes.of(words))
-                failed = len(words) < LEAST_WORDS or 100 * repeated > MOST_REPEATED_PERCENT * len(words)
-                counts.append((len(words), len(text.translate(None, _NOT_COUNTED)),
-                               len(text) - len(text.translate(None, SYMBOLS)), _repeated_lines(text), repeated,
-                               failed, not failed and _compresses_like_prose(text, compressor)))
-            columns = list(zip(*counts)) or [()] * 7
-            yield pa.record_batch([batch.column("id"), *(pa.array(c, pa.int64()) for c in columns[:5]),
-                                   *(pa.array(c, pa.bool_()) for c in columns[5:])],
-                                  ["id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                                   "base_failed", "kept"])
+            found = [judge.quality(text) for text in texts(batch.column("text"))]
+            columns = [pa.array([q[i] for q in found], pa.int64() if i < 5 else pa.bool_()) for i in range(len(Quality._fields))]
+            yield pa.record_batch([batch.column("id"), *columns], ["id", *Quality._fields])
 
     kind = docs.schema[id_col].dataType.simpleString()
+    measures = ", ".join(f"{name} {'bigint' if i < 5 else 'boolean'}" for i, name in enumerate(Quality._fields))
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(run, f"id {kind}, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
-                             "n_repeat_words bigint, base_failed boolean, kept boolean")
-            .withColumnRenamed("id", id_col))
+            .mapInArrow(run, f"id {kind}, {measures}").withColumnRenamed("id", id_col))
+
+
+def keep_good_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text passes, with all their columns."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        judge = Judge()
+        for batch in batches:
+            yield batch.filter(pa.array([judge.quality(text).kept for text in texts(batch.column(text_col))], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def document_quality(spark: SparkSession, data: str) -> DataFrame:
