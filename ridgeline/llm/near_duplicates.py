@@ -6,13 +6,12 @@ A document's sketch is the k smallest hashes of its five-word shingles.
    above the threshold share at least ``_sure_overlap`` retained hashes, so it is
    enough to list each sketch under its rarest hashes. A passage that a third of all
    documents quote is common, so no list is ever built for it unless a document
-   consists of little else.
-3. Every document of a list is compared with the list's first one, and linked ones
-   are joined into components. Only lists that still span several components are
-   then compared pair by pair across components, so a group of thousands of copies
-   costs one comparison per copy instead of one per pair.
-4. A comparison estimates the similarity from the sketch of the union and, where that
-   is close enough, confirms the link on the full shingle sets.
+   consists of little else. Lists that overlap form a family.
+3. Families are compared in blocks of bounded size, so thousands of similar texts spread
+   over many tasks. A comparison estimates the similarity from the sketch of the union
+   and, where that is close enough, confirms it on the full shingle sets. A block
+   returns only as many links as connect its texts, never all pairs.
+4. Links are joined into components.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.llm.components import connected_components
@@ -32,6 +31,8 @@ from ridgeline.session import checkpoint_root, read_table, shared_folder
 
 SHINGLE_WORDS = 5
 SKETCH_SIZE = 64
+BLOCK_DOCUMENTS = 128  # documents in a block, on average
+VALUES_AT_ONCE = 8192
 MISSED_LINKS = 1e-9  # chance that the sketches hide a link at the threshold
 
 
@@ -91,33 +92,79 @@ def _inverted_lists(firsts: DataFrame, percent: int, sketch_size: int) -> DataFr
             .select("value", "id"))
 
 
-def _may_be_similar(a: Column, b: Column, sketch_size: int, percent: int) -> Column:
-    """Whether the union's sketch leaves the threshold within reach."""
-    union = F.slice(F.array_sort(F.array_union(a, b)), 1, sketch_size)
-    shared = F.size(F.array_intersect(F.array_intersect(union, a), b))
-    least = F.when(F.size(union) < sketch_size, F.size(union) * percent / 100).otherwise(
-        _sure_overlap(sketch_size, percent))
-    return shared >= least
-
-
-def _links(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, percent: int, sketch_size: int,
-           shingle_words: int) -> DataFrame:
-    """The (a, b) of ``pairs`` whose full shingle sets reach the threshold."""
-    def side(name: str) -> DataFrame:
-        return firsts.select(F.col("id").alias(name), F.col("sketch").alias(f"sketch_{name}"),
-                             F.col("n_shingles").alias(f"n_{name}"))
-
-    close = (pairs.join(side("a"), "a").join(side("b"), "b")
-             .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-             .where(_may_be_similar(F.col("sketch_a"), F.col("sketch_b"), sketch_size, percent))
-             .select("a", "b").checkpoint())
-    wanted = close.select(F.col("a").alias("id")).union(close.select(F.col("b").alias("id"))).distinct()
-    sets = shingle_sets(docs.join(wanted, "id", "left_semi"), shingle_words)
-    both = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return (close.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("shingles_b")), "b")
-            .where(both * 100 >= (F.size("shingles_a") + F.size("shingles_b") - both) * percent)
-            .select("a", "b"))
+def _families(lists: DataFrame) -> DataFrame:
+    """(id, family) of all documents that share a list with another, directly or over others."""
+    heads = lists.groupBy("value").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
+    return connected_components(lists.join(heads, "value").select(F.col("id").alias("a"), "b")).select(
+        F.col("node").alias("id"), F.col("component").alias("family"))
+
+
+def _shared(sets: list[np.ndarray]) -> np.ndarray:
+    """How many members every two sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, value, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = times > 1
+    owner, value = owner[common[value]], (np.cumsum(common) - 1)[value[common[value]]]
+    order = np.argsort(value, kind="stable")
+    owner, value = owner[order], value[order]
+    total, n_values = np.zeros((len(sets), len(sets)), np.float32), int(common.sum())
+    for start in range(0, n_values, VALUES_AT_ONCE):
+        part = slice(*np.searchsorted(value, [start, start + VALUES_AT_ONCE]))
+        holds = np.zeros((len(sets), min(VALUES_AT_ONCE, n_values - start)), np.float32)
+        holds[owner[part], value[part] - start] = 1
+        total += holds @ holds.T
+    return total
+
+
+def _estimates(sets: list[np.ndarray], sketch_size: int) -> np.ndarray:
+    """Similarity of every two sets, from the part of their union that both sketches cover."""
+    kept = [s[:sketch_size] for s in sets]
+    last = np.array([k[-1] if len(s) > sketch_size else np.iinfo(np.int64).max for s, k in zip(sets, kept)])
+    covered = np.array([np.searchsorted(k, np.minimum(last, own), "right") for k, own in zip(kept, last)])
+    shared = _shared(kept)
+    return shared / np.maximum(1, covered + covered.T - shared)
+
+
+def _connect(ids: list, sets: list[np.ndarray], blocks: np.ndarray, percent: int, sketch_size: int) -> list[tuple]:
+    """Links that connect similar sets; of two different blocks, only pairs across them count."""
+    close = np.triu(_estimates(sets, sketch_size) >= _sure_overlap(sketch_size, percent) / sketch_size, 1)
+    if blocks.min() != blocks.max():
+        close &= blocks[:, None] != blocks[None, :]
+    some = np.flatnonzero(close.any(0) | close.any(1))
+    if not len(some):
+        return []
+    both, sizes = _shared([sets[i] for i in some]), np.array([len(sets[i]) for i in some])
+    similar = close[np.ix_(some, some)] & (both * 100 >= (sizes[:, None] + sizes[None, :] - both) * percent)
+    part, links = list(range(len(some))), []
+
+    def root(i: int) -> int:
+        while part[i] != i:
+            part[i] = part[part[i]]
+            i = part[i]
+        return i
+
+    for i, j in np.argwhere(similar):
+        if root(i) != root(j):
+            part[root(i)] = root(j)
+            links.append((ids[some[i]], ids[some[j]]))
+    return links
+
+
+def _links(families: DataFrame, docs: DataFrame, percent: int, sketch_size: int, shingle_words: int) -> DataFrame:
+    """(a, b) links that connect the similar documents of each family."""
+    def compare(blocks: pa.Table) -> pa.Table:
+        sets = [np.asarray(x.values) for x in blocks.column("shingles")]
+        links = _connect(blocks.column("id").to_pylist(), sets, blocks.column("block").to_numpy(), percent, sketch_size)
+        return pa.table([pa.array([link[side] for link in links], blocks.schema.field("id").type) for side in (0, 1)], ["a", "b"])
+
+    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("n_blocks"))
+    placed = families.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks").cast("int"))
+    sets = shingle_sets(docs.join(families, "id", "left_semi"), shingle_words)
+    paired = placed.join(sets, "id").select(
+        "family", "id", "block", "shingles", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other"))
+    kind = docs.schema["id"].dataType.simpleString()
+    return (paired.groupBy("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+            .applyInArrow(compare, f"a {kind}, b {kind}"))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80,
@@ -142,24 +189,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     classes = (sketched.where("n_shingles > 0 and id is not null").groupBy("set_digest")
                .agg(F.min("id").alias("first_id")))
     firsts = sketched.join(classes.select(F.col("first_id").alias("id")).distinct(), "id", "left_semi")
-    lists = _inverted_lists(firsts, percent, sketch_size).checkpoint()
-
-    heads = lists.groupBy("value").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    to_heads = (lists.join(heads, "value").where("id <> b").select(F.col("id").alias("a"), "b").distinct())
-    first_links = _links(to_heads, firsts, plain, percent, sketch_size, shingle_words).checkpoint()
-    parts = connected_components(first_links)
-
-    placed = (lists.join(parts.withColumnRenamed("node", "id"), "id", "left")
-              .select("value", "id", F.coalesce("component", "id").alias("part")))
-    open_lists = (placed.groupBy("value").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-                  .where("low < high").select("value"))
-    left_over = placed.join(open_lists, "value").checkpoint()
-    across = (left_over.select("value", F.col("id").alias("a"), F.col("part").alias("part_a"))
-              .join(left_over.select("value", F.col("id").alias("b"), F.col("part").alias("part_b")), "value")
-              .where("part_a < part_b").select("a", "b").distinct()
-              .join(to_heads.select("a", "b"), ["a", "b"], "left_anti"))
-    more_links = _links(across, firsts, plain, percent, sketch_size, shingle_words)
-    groups = connected_components(first_links.union(more_links))
+    families = _families(_inverted_lists(firsts, percent, sketch_size).checkpoint())
+    groups = connected_components(_links(families, plain, percent, sketch_size, shingle_words))
 
     by_class = (classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
                 .select("set_digest", F.coalesce("component", "first_id").alias("class_component")))
