@@ -107,17 +107,13 @@ def address_key(parts: Iterable[str | Column]) -> Column:
 
 def street_type_lookup(suffixes: DataFrame, spelling_col: str = "street_type_c1",
                        standard_col: str = "std_street_type_c1") -> DataFrame:
-    """The suffix table as one standard per upper-cased spelling, hinted for broadcast
-    when its size check passes. Build it once per job and reuse it."""
-    from ridgeline.operators.joins import small_side
-
-    lookup = (
+    """The suffix table as one standard per upper-cased spelling."""
+    return (
         suffixes.select(F.upper(F.col(spelling_col)).alias("_sfx_key"), F.col(standard_col).alias("_sfx_std"))
         .where(F.col("_sfx_key").isNotNull())
         .groupBy("_sfx_key")
         .agg(F.min("_sfx_std").alias("_sfx_std"))
     )
-    return small_side(lookup)
 
 
 def lookup_street_type(df: DataFrame, lookup: DataFrame, column: str, out: str) -> DataFrame:

@@ -22,6 +22,6 @@ def round_half_up_ratio(numerator: Column, denominator: Column, digits: int = 2)
     scale = 10**digits
     s = numerator.cast("long")
     c = denominator.cast("long")
-    magnitude = F.floor((F.abs(s) * (2 * scale) + c) / (c * 2))
+    magnitude = F.call_function("div", F.abs(s) * (2 * scale) + c, c * 2)
     value = F.signum(s) * magnitude / F.lit(float(scale))
     return F.when(c > 0, value.cast("double"))

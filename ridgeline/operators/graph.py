@@ -52,7 +52,9 @@ def _prepare_edges(edges: DataFrame) -> DataFrame:
     clean = edges.select(F.col("src").cast("long"), F.col("dst").cast("long")).where(
         F.col("src").isNotNull() & F.col("dst").isNotNull()
     )
-    return clean.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Placed by source once, so that no level has to shuffle the edges again.
+    return clean.distinct().repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _start(spark: SparkSession, source: int) -> DataFrame:

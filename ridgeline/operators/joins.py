@@ -1,37 +1,10 @@
-"""Join helpers: size-checked broadcast and dictionary lookups."""
+"""Dictionary lookups for joins."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when it has at most this many rows.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``df`` for broadcast when it provably has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap however
-    large the input is. Beyond the bound the side is returned unhinted and Spark
-    plans a shuffle join (and AQE may still broadcast it from runtime sizes).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def attach_names(df: DataFrame, names: DataFrame, on: str, name_col: str = "title",
-                 names_key: str | None = None) -> DataFrame:
-    """Left-join a name per key; keys without a name keep the row with a null name.
-
-    ``names`` must hold one row per key.
-    """
-    key = names_key or on
-    lookup = names.select(F.col(key).alias("_name_key"), F.col(name_col).alias(name_col))
-    joined = df.join(lookup, df[on] == F.col("_name_key"), "left")
-    return joined.drop("_name_key")
-
-
 def least_name_per_id(names: DataFrame, id_col: str = "id", name_col: str = "name") -> DataFrame:
     """One row per non-null id with its least name (identical rows count once)."""
     return names.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.min(name_col).alias(name_col))

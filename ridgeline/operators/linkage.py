@@ -144,11 +144,6 @@ def match_pairs(feed: DataFrame, parcels: DataFrame, rules: Sequence[Rule],
     return kept.drop("_target", "_key", "_pzip", "_ptarget", "_pkey")
 
 
-def suffix_columns(df: DataFrame, suffix: str, columns: Sequence[str] | None = None) -> list[Column]:
-    """Columns renamed ``<name>_<suffix>`` so both sides of a join survive side by side."""
-    return [F.col(c).alias(f"{c}_{suffix}") for c in (columns or df.columns)]
-
-
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys on more than one row: n_rows and n_versions (distinct whole rows, nulls equal).
 

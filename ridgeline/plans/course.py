@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.operators import aggregates as agg
 from ridgeline.operators import graph, ml, similarity, text
-from ridgeline.operators.joins import least_name_per_id, small_side
+from ridgeline.operators.joins import least_name_per_id
 from ridgeline.operators.rows import number_rows, number_small
 from ridgeline.session import read_table, shared_folder
 from ridgeline.sources.lines import parse_adjacency, parse_vertex_names
@@ -118,7 +118,7 @@ def top_rated_movies(spark: SparkSession, data: str, k: int = 10) -> DataFrame:
 def movies_by_popularity_named(spark: SparkSession, data: str) -> DataFrame:
     """Every rated title with its name, numbered from the least rated."""
     counts = movie_popularity(spark, data)
-    named = counts.join(small_side(_titles(spark, data)), "movie_id", "left")
+    named = counts.join(_titles(spark, data), "movie_id", "left")
     ranked = number_rows(named, [F.col("n").asc(), F.col("movie_id").asc()])
     return ranked.select("position", "movie_id", "title", "n")
 
@@ -126,7 +126,7 @@ def movies_by_popularity_named(spark: SparkSession, data: str) -> DataFrame:
 def movie_rating_summary(spark: SparkSession, data: str) -> DataFrame:
     """Per title: rating count, mean rating, distinct raters and name."""
     summary = agg.rating_summary(_ratings(spark, data))
-    named = summary.join(small_side(_titles(spark, data)), "movie_id", "left")
+    named = summary.join(_titles(spark, data), "movie_id", "left")
     return named.select("movie_id", "title", "n_ratings", "mean_rating", "n_users")
 
 
@@ -167,7 +167,7 @@ def als_recommendations(spark: SparkSession, data: str, k: int = 10, model_dir:
     model.write().overwrite().save(path)
     log.info("ALS model saved to %s; training RMSE %.6f", path, ml.training_rmse(model, ratings))
     recs = ml.recommend_items(model, k)
-    named = recs.join(small_side(_titles(spark, data)), "movie_id", "left")
+    named = recs.join(_titles(spark, data), "movie_id", "left")
     return named.select("user_id", "rank", "movie_id", "title", "score")
 
 
@@ -186,7 +186,7 @@ def fit_linear_regression(spark: SparkSession, data: str) -> DataFrame:
 
 def linear_regression_predictions(spark: SparkSession, data: str, seed: int = 42) -> DataFrame:
     """Fit on a random half of the points and predict the other half."""
-    train, test = ml.train_test_split(_points(spark, data), (0.5, 0.5), seed=seed)
+    train, test = ml.train_test_split(_points(spark, data), (0.5, 0.5), seed=seed, key="id")
     model = ml.fit_linear_regression(train)
     return ml.predict_linear(model, test).select("id", "label", F.col("prediction").cast("double"))
 

@@ -2,8 +2,8 @@
 
 Both transaction feeds (home sales and refinances) are processed with the same
 plan and unioned with a ``feed`` tag ('sale', 'refi'). Jobs that export write
-below ``out_dir``; when it is not given, below the session's shared
-checkpoint folder.
+below ``out_dir``; when it is not given, into a fixed folder per job in the session's
+warehouse. Each run replaces the job's earlier output.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ import logging
 import os
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +35,8 @@ from ridgeline.operators.linkage import (
     parcel_keys,
     repeated_keys,
 )
-from ridgeline.operators.rows import add_row_id, keep_first
-from ridgeline.session import read_table, shared_folder
+from ridgeline.operators.rows import add_file_row_id, keep_first
+from ridgeline.session import checkpoint_root, export_folder, read_table
 from ridgeline.sources.files import write_by_category, write_csv, write_single_csv
 
 log = logging.getLogger(__name__)
@@ -48,7 +47,9 @@ INDICATOR_CODES = (10, 20, 30, 40, 90)
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    return out_dir or shared_folder(spark, "exports", name)
+    folder = out_dir or export_folder(spark, name)
+    log.info("%s exports to %s", name, folder)
+    return folder
 
 
 def _feeds(spark: SparkSession, data: str) -> list[tuple[str, DataFrame]]:
@@ -203,19 +204,25 @@ def match_rate_by_zip(spark: SparkSession, data: str) -> DataFrame:
 
 # --- three-rule reconciliation ------------------------------------------------------
 
-def _reconcile_parts(spark: SparkSession, data: str):
+def _reconcile_parts(spark: SparkSession, data: str, with_ids: bool = False):
+    """Per feed: its rows, the parcels' rows, the kept feed rows and their matches.
+
+    ``with_ids`` numbers the rows of both sides, for joins back to all their columns.
+    """
+    number = add_file_row_id if with_ids else lambda table: table
+    ids = ("row_id",) if with_ids else ()
     suffixes = street_type_lookup(read_table(spark, data, "street_suffixes"))
-    parcels_in = add_row_id(read_table(spark, data, "parcels"), "row_id", materialize=False)
+    parcels_in = number(read_table(spark, data, "parcels"))
     parcel_cols = [c for c in parcels_in.columns if c != "row_id"]
     parcels = keep_linkable(parcel_keys(parcels_in, suffixes), parcel_cols)
     out = []
     for feed, df in _feeds(spark, data):
-        feed_in = add_row_id(df, "row_id", materialize=False)
+        feed_in = number(df)
         feed_cols = [c for c in feed_in.columns if c != "row_id"]
         kept = keep_linkable(feed_keys(feed_in, suffixes, strip_zeros=False), feed_cols)
         kept = kept.where(F.col("k_no_suite") != "")
-        pairs = match_pairs(kept, parcels, THREE_RULES, feed_payload=("row_id", "document_number"),
-                            parcel_payload=("row_id", "apn"))
+        pairs = match_pairs(kept, parcels, THREE_RULES, feed_payload=(*ids, "document_number"),
+                            parcel_payload=(*ids, "apn"))
         out.append((feed, feed_in, parcels_in, kept, pairs))
     return out
 
@@ -239,11 +246,11 @@ def reconcile_feeds_to_parcels(spark: SparkSession, data: str, out_dir: str | No
     and the full original columns of both sides of each pair are exported as
     one CSV file per feed, and the matched and unmatched counts are logged.
     """
+    checkpoint_root(spark)
     out = _out(spark, out_dir, "reconcile_feeds_to_parcels") if export else None
     results = []
-    for feed, feed_in, parcels_in, kept, pairs in _reconcile_parts(spark, data):
-        pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
-        kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+    for feed, feed_in, parcels_in, kept, pairs in _reconcile_parts(spark, data, with_ids=export):
+        pairs = pairs.checkpoint()
         if export:
             write_single_csv(_pairs_result(feed, pairs), os.path.join(out, "matched", feed))
             unmatched = _unmatched(kept, pairs).select(*[c for c in feed_in.columns])

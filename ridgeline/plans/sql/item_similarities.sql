@@ -7,7 +7,7 @@ s AS (
          count(*) AS n_pairs
   FROM pairs GROUP BY movie1, movie2)
 SELECT movie1, movie2,
-       least(CASE WHEN sxx > 0 AND syy > 0 THEN sxy::DOUBLE / (sqrt(sxx::DOUBLE) * sqrt(syy::DOUBLE)) END, 1.0)
+       CASE WHEN sxx > 0 AND syy > 0 THEN least(sxy::DOUBLE / (sqrt(sxx::DOUBLE) * sqrt(syy::DOUBLE)), 1.0) END
          AS score,
        n_pairs
 FROM s

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import os
+import re
 import tempfile
 import uuid
 
@@ -32,6 +33,7 @@ def build_session(master: str | None = None, app_name: str = "ridgeline", shuffl
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -49,6 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir")
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="ridgeline-checkpoints-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s (single-machine runs only)", configured)
     sc.setCheckpointDir(configured)
@@ -62,6 +66,11 @@ def shared_folder(spark: SparkSession, *parts: str, unique: bool = True) -> str:
     return os.path.join(root, *leaf)
 
 
+def export_folder(spark: SparkSession, job: str) -> str:
+    """The fixed folder of a job's exports, in the session's warehouse."""
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "exports", job)
+
+
 def table_path(base: str, name: str) -> str:
     """Location of a named Parquet table under a data folder."""
     return f"{base.rstrip('/')}/{name}.parquet"

@@ -6,8 +6,10 @@ stopped job resumes where it left off without losing or repeating lines.
 Aggregates are written as a whole table after each micro-batch to a Parquet
 folder (through ``foreachBatch``), which is what downstream readers query.
 
-``run_once`` drives a job over everything currently in the folder
-(``availableNow``) and returns when it is processed.
+A job processes everything currently in the folder and stops, unless it is given
+``until``: then it keeps running while new files arrive. ``until`` gets the running query
+and decides when to return, upon which the job stops. ``lambda query:
+query.awaitTermination()`` runs until the query is stopped from elsewhere.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from ridgeline.functions.logs import parse_access_logs
 
 WINDOW = "30 seconds"
 SLIDE = "10 seconds"
+BATCH = "batch"
+Until = Callable[[StreamingQuery], None]
 
 
 def stream_access_logs(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,18 +56,37 @@ def endpoint_windows(logs: DataFrame, size: str = WINDOW, slide: str = SLIDE, ti
                          "endpoint", "n")
 
 
-def _overwrite_sink(path: str, sort_desc: str | None = None) -> Callable[[DataFrame, int], None]:
+def _newest_sink(path: str, sort_desc: str | None = None) -> Callable[[DataFrame, int], None]:
+    """Each batch goes to a folder of its own, so readers never meet a half-written table.
+
+    Of the folders written in this run, the last two stay.
+    """
+    written: list[str] = []
+
     def write(batch: DataFrame, epoch_id: int) -> None:
         out = batch.orderBy(F.col(sort_desc).desc()) if sort_desc else batch
-        out.write.mode("overwrite").parquet(path)
+        folder = f"{path}/{BATCH}={epoch_id}"
+        out.write.mode("overwrite").parquet(folder)
+        written.append(folder)
+        if len(written) > 2:
+            jvm = batch.sparkSession._jvm
+            old = jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            old.getFileSystem(batch.sparkSession._jsc.hadoopConfiguration()).delete(old, True)
     return write
 
 
+def read_newest(spark: SparkSession, path: str) -> DataFrame:
+    """The aggregate table as of the last finished micro-batch."""
+    batches = spark.read.parquet(path)
+    newest = batches.agg(F.max(BATCH)).first()[0]
+    return batches.where(F.col(BATCH).eqNullSafe(F.lit(newest))).drop(BATCH)
+
+
 def start_complete_table(table: DataFrame, out_dir: str, checkpoint: str, name: str,
                          sort_desc: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Emit the whole aggregate table after each micro-batch into ``out_dir``."""
     writer = (table.writeStream.outputMode("complete").queryName(name)
-              .option("checkpointLocation", checkpoint).foreachBatch(_overwrite_sink(out_dir, sort_desc)))
+              .option("checkpointLocation", checkpoint).foreachBatch(_newest_sink(out_dir, sort_desc)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -79,55 +102,61 @@ def start_append_table(rows: DataFrame, out_dir: str, checkpoint: str, name: str
     return writer.start()
 
 
-def run_once(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` query to process everything present, then stop it."""
-    query.awaitTermination()
+def run(query: StreamingQuery, until: Until | None = None) -> None:
+    """Let ``until`` decide how long the query runs; without it, wait until it ends by itself."""
+    if until:
+        try:
+            until(query)
+        finally:
+            query.stop()
+    else:
+        query.awaitTermination()
     if query.exception():
         raise query.exception()
 
 
 def stream_status_counts(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, until: Until | None = None) -> DataFrame:
     """Status counts over all files now in ``folder``; resumable from ``checkpoint``."""
     logs = stream_access_logs(spark, folder, max_files_per_trigger)
-    run_once(start_complete_table(status_counts(logs), out_dir, checkpoint, "status_counts"))
-    return spark.read.parquet(out_dir)
+    run(start_complete_table(status_counts(logs), out_dir, checkpoint, "status_counts", available_now=until is None), until)
+    return read_newest(spark, out_dir)
 
 
 def stream_endpoint_windows(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
                             time_col: str | None = "event_time",
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None, until: Until | None = None) -> DataFrame:
     """Sliding 30-second endpoint windows (complete mode: no line dropped as late)."""
     logs = stream_access_logs(spark, folder, max_files_per_trigger)
-    run_once(start_complete_table(endpoint_windows(logs, time_col=time_col), out_dir, checkpoint,
-                                  "endpoint_windows"))
-    return spark.read.parquet(out_dir)
+    run(start_complete_table(endpoint_windows(logs, time_col=time_col), out_dir, checkpoint,
+                                  "endpoint_windows", available_now=until is None), until)
+    return read_newest(spark, out_dir)
 
 
 def stream_top_endpoints(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, until: Until | None = None) -> DataFrame:
     """The window counts after each micro-batch, sorted by count across all windows."""
     logs = stream_access_logs(spark, folder, max_files_per_trigger)
     table = endpoint_windows(logs).orderBy(F.col("n").desc())
-    run_once(start_complete_table(table, out_dir, checkpoint, "top_endpoints", sort_desc="n"))
-    return spark.read.parquet(out_dir).orderBy(F.col("n").desc())
+    run(start_complete_table(table, out_dir, checkpoint, "top_endpoints", sort_desc="n", available_now=until is None), until)
+    return read_newest(spark, out_dir).orderBy(F.col("n").desc())
 
 
 def stream_windows_with_watermark(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
                                   delay: str = "10 minutes",
-                                  max_files_per_trigger: int | None = None) -> DataFrame:
+                                  max_files_per_trigger: int | None = None, until: Until | None = None) -> DataFrame:
     """Endpoint windows by log time with bounded state: a window is emitted once
     the watermark (latest event time minus ``delay``) passes its end, and lines
     older than the watermark are dropped."""
     logs = stream_access_logs(spark, folder, max_files_per_trigger)
     table = endpoint_windows(logs, watermark=delay)
-    run_once(start_append_table(table, out_dir, checkpoint, "windows_with_watermark"))
+    run(start_append_table(table, out_dir, checkpoint, "windows_with_watermark", available_now=until is None), until)
     return spark.read.parquet(out_dir)
 
 
 def ingest_access_logs(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, until: Until | None = None) -> DataFrame:
     """Parse new log files and append them to a Parquet table folder, exactly once across restarts."""
     logs = stream_access_logs(spark, folder, max_files_per_trigger)
-    run_once(start_append_table(logs, out_dir, checkpoint, "ingest_access_logs"))
+    run(start_append_table(logs, out_dir, checkpoint, "ingest_access_logs", available_now=until is None), until)
     return spark.read.parquet(out_dir)
