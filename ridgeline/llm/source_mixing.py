@@ -126,12 +126,14 @@ def repeat_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") ->
     """``docs`` as ``mix_sources`` takes them: one row per copy, numbered from 1 in ``copy``.
 
     mixed_words is how many words from the copy's start belong to the mix: all of them, save for the last
-    copy of a document on which a quota ends. Documents of which nothing is taken are left out.
+    copy of a document on which a quota ends. Documents of which nothing is taken are left out. Columns
+    of ``docs`` with these two names are replaced.
     """
-    taken = mix.where("taken > 0").select(F.col(id_col).alias("_id"), "size", "taken")
-    copies = F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int")))
-    return (docs.join(taken, docs[id_col] == F.col("_id")).select(*docs.columns, "size", "taken", copies.alias("copy"))
-            .select(*docs.columns, "copy", F.least("size", F.expr("taken - (copy - 1) * size")).alias("mixed_words")))
+    taken = mix.where("taken > 0").select(F.col(id_col).alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+    copies = F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int")))
+    given = [F.col(c) for c in docs.columns if c not in ("copy", "mixed_words")]
+    return (docs.join(taken, docs[id_col] == F.col("_id")).select(*given, "_size", "_taken", copies.alias("copy"))
+            .select(*given, "copy", F.least("_size", F.expr("_taken - (copy - 1) * _size")).alias("mixed_words")))
 
 
 def mixed_documents(spark: SparkSession, data: str) -> DataFrame:
