@@ -10,6 +10,9 @@ Level 2 extends the others to full length. Where an anchor repeats together with
 everything that a full window around it could cover, all those windows repeat and are
 settled at once. Only where surroundings differ, at the edges of copied text, are the
 full windows compared one by one, with one occurrence standing in for equal ones.
+
+Each level only reports what occurs once, which an aggregate finds without bringing the
+copies of a common passage together; everything else that was looked at repeats.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.llm.hashing import WordHashes, merged, texts, window_hashes
-from ridgeline.session import checkpoint_root, read_table
+from ridgeline.session import read_table
 
 WINDOW_WORDS = 35
 
@@ -79,50 +82,55 @@ def _anchor_rows(docs: DataFrame, window: int) -> DataFrame:
     return docs.select("id", "text").mapInArrow(lambda batches: merged(run(batches)), f"anchor bigint, around bigint, id {kind}, at int")
 
 
-def _full_windows(docs: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
-    """(content, check, id, start): every full window around the given (id, at)."""
-    reach = window - window // 2
+def _around(anchors: np.ndarray, n_words: int, window: int) -> np.ndarray:
+    """Starts of all full windows that contain one of the ``anchors``."""
+    starts = np.unique((anchors[:, None] - np.arange(window - window // 2 + 1)[None, :]).ravel())
+    return starts[(starts >= 0) & (starts <= n_words - window)]
+
+
+def _marks(docs: DataFrame, window: int) -> DataFrame:
+    """(id, lone, edges): anchors whose surroundings occur once, and those to compare window by window."""
+    surroundings = _anchor_rows(docs, window).groupBy("anchor", "around").agg(
+        F.count("*").alias("times"), F.min(F.struct("id", "at")).alias("first"))
+    kinds = surroundings.groupBy("anchor").agg(F.count("*").alias("kinds"))
+    at = F.col("first.at")
+    return (surroundings.join(kinds, "anchor").where("times = 1 or kinds > 1").groupBy("first.id")
+            .agg(F.collect_list(F.when(F.col("times") == 1, at)).alias("lone"),
+                 F.collect_list(F.when(F.col("kinds") > 1, at)).alias("edges")))
+
 
+def _single_windows(docs: DataFrame, marks: DataFrame, window: int) -> DataFrame:
+    """(id, singles): starts of the windows around ``edges`` that occur nowhere else."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            anchors_of = batch.column("anchors")
             for row, text in enumerate(texts(batch.column("text"))):
                 words = hashes.of(text.split())
-                at = np.asarray(anchors_of[row].values)
-                starts = np.unique((at[:, None] - np.arange(reach + 1)[None, :]).ravel())
-                starts = starts[(starts >= 0) & (starts <= len(words) - window)]
-                found = pa.array(starts.astype(np.int32))
+                starts = _around(np.asarray(batch.column("edges")[row].values), len(words), window)
                 yield pa.record_batch(
                     [pa.array(window_hashes(words, window)[starts].view(np.int64)),
                      pa.array(window_hashes(~words, window)[starts].view(np.int64)),
                      pa.concat_arrays([batch.column("id").slice(row, 1)]).take(pa.array(np.zeros(len(starts), np.int32))),
-                     found], ["content", "check", "id", "start"])
+                     pa.array(starts.astype(np.int32))], ["content", "check", "id", "start"])
 
-    by_doc = anchors.groupBy("id").agg(F.collect_list("at").alias("anchors"))
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.join(by_doc, "id").select("id", "text", "anchors").mapInArrow(
-        lambda batches: merged(run(batches)), f"content bigint, check bigint, id {kind}, start int")
-
+    # ``lone`` isn't needed here, but with it Spark sees the marks as the same table everywhere and makes them once.
+    windows = (docs.join(marks.where(F.size("edges") > 0), "id").select("id", "text", "lone", "edges")
+               .mapInArrow(lambda batches: merged(run(batches)), f"content bigint, check bigint, id {kind}, start int"))
+    return (windows.groupBy("content", "check").agg(F.count("*").alias("n"), F.min(F.struct("id", "start")).alias("first"))
+            .where("n = 1").groupBy("first.id").agg(F.collect_list("first.start").alias("singles")))
 
-def repeated_stretches(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """(id, start, stop) word ranges of (id, text) that repeated windows cover; they may overlap."""
-    reach = window - window // 2
-    anchors = _anchor_rows(docs, window)
-    surroundings = anchors.groupBy("anchor", "around").agg(
-        F.count("*").alias("times"), F.min(F.struct("id", "at")).alias("first"))
-    known = surroundings.groupBy("anchor").agg(F.sum("times").alias("all_times"), F.count("*").alias("kinds"))
-    repeated = (surroundings.join(known.where("all_times > 1"), "anchor")
-                .select("anchor", "around", "times", "kinds", "first").checkpoint())
 
-    settled = (anchors.join(repeated.where("times > 1").select("anchor", "around"), ["anchor", "around"])
-               .select("id", F.greatest(F.lit(0), F.col("at") - reach).alias("start"), (F.col("at") + window).alias("stop")))
-    edges = repeated.where("kinds > 1").select("first.id", "first.at")
-    windows = _full_windows(docs, edges, window).checkpoint()
-    twice = windows.groupBy("content", "check").agg(F.count("*").alias("n")).where("n > 1")
-    compared = (windows.join(twice, ["content", "check"])
-                .select("id", "start", (F.col("start") + window).alias("stop")))
-    return settled.union(compared)
+def _repeated(words: np.ndarray, lone: np.ndarray, edges: np.ndarray, singles: np.ndarray, window: int) -> np.ndarray:
+    """Which words lie in a repeated window."""
+    depth = np.zeros(len(words) + 1, np.int64)
+    if len(words) >= window:
+        reach = window - window // 2
+        settled = np.setdiff1d(_anchors(window_hashes(words, window // 2), reach + 1), lone)
+        starts = np.union1d(_around(settled, len(words), window), np.setdiff1d(_around(edges, len(words), window), singles))
+        depth[starts] += 1
+        depth[starts + window] -= 1
+    return np.cumsum(depth[:-1]) > 0
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -133,26 +141,28 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     start anywhere else, in the same document or another; every copy goes, the first
     included. What repeats is judged on the input. Words are cut at ASCII white space
     and compared as they are; kept words are joined by one space. A null text has no
-    words. Ids are expected to be unique and not null: the text of a repeated id is
-    searched once per row, and all rows of an id lose the stretches found in any;
-    rows with a null id lose nothing. Other columns of ``docs`` are ignored.
+    words. Ids are expected to be unique; rows with a null id are neither searched nor
+    changed. Other columns of ``docs`` are ignored.
     """
-    checkpoint_root(docs.sparkSession)
     plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    stretches = (repeated_stretches(plain.where("id is not null"), window).groupBy("id", "start").agg(F.max("stop").alias("stop"))
-                 .groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")))
+    # Both joins below place the texts by id in the same way, so Spark moves them once.
+    named = plain.where("id is not null")
+    marks = _marks(named, window)
+    searched = named.join(marks, "id", "left").join(_single_windows(named, marks, window), "id", "left")
+    nothing = F.lit(None).cast("array<int>")
+    unnamed = plain.where("id is null").select("id", "text", nothing.alias("lone"), nothing.alias("edges"), nothing.alias("singles"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for batch in batches:
             counts, removed, kept = [], [], []
             for row, text in enumerate(texts(batch.column("text"))):
                 words = text.split()
-                depth = np.zeros(len(words) + 1, np.int64)
-                starts, stops = batch.column("starts")[row], batch.column("stops")[row]
-                if starts.is_valid:
-                    np.add.at(depth, np.asarray(starts.values), 1)
-                    np.add.at(depth, np.minimum(np.asarray(stops.values), len(words)), -1)
-                left = np.flatnonzero(np.cumsum(depth[:-1]) == 0)
+                if batch.column("id")[row].is_valid:
+                    found = [np.asarray(c[row].values if c[row].is_valid else [], np.int64) for c in batch.columns[2:]]
+                    left = np.flatnonzero(~_repeated(hashes.of(words), *found, window))
+                else:
+                    left = range(len(words))
                 counts.append(len(words))
                 removed.append(len(words) - len(left))
                 kept.append(b" ".join(words if len(left) == len(words) else [words[i] for i in left]))
@@ -161,7 +171,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                                   ["id", "n_words", "n_removed", "kept_text"])
 
     kind = plain.schema["id"].dataType.simpleString()
-    return (plain.join(stretches, "id", "left").select("id", "text", "starts", "stops")
+    return (searched.select("id", "text", "lone", "edges", "singles").union(unnamed)
             .mapInArrow(run, f"id {kind}, n_words bigint, n_removed bigint, kept_text string")
             .withColumnRenamed("id", id_col))
 
