@@ -92,19 +92,22 @@ def _marks(docs: DataFrame, window: int) -> DataFrame:
     """(id, lone, edges): anchors whose surroundings occur once, and those to compare window by window."""
     surroundings = _anchor_rows(docs, window).groupBy("anchor", "around").agg(
         F.count("*").alias("times"), F.min(F.struct("id", "at")).alias("first"))
-    kinds = surroundings.groupBy("anchor").agg(F.count("*").alias("kinds"))
+    # Counting over both columns keeps them in use, so Spark aggregates the surroundings once for both sides of the join.
+    kinds = surroundings.groupBy("anchor").agg(F.count(F.when(F.col("times") > 0, F.col("first"))).alias("kinds"))
     at = F.col("first.at")
     return (surroundings.join(kinds, "anchor").where("times = 1 or kinds > 1").groupBy("first.id")
             .agg(F.collect_list(F.when(F.col("times") == 1, at)).alias("lone"),
                  F.collect_list(F.when(F.col("kinds") > 1, at)).alias("edges")))
 
 
-def _single_windows(docs: DataFrame, marks: DataFrame, window: int) -> DataFrame:
-    """(id, singles): starts of the windows around ``edges`` that occur nowhere else."""
+def _single_windows(marked: DataFrame, window: int) -> DataFrame:
+    """(id, singles) from (id, text, lone, edges): starts of the windows around ``edges`` that occur nowhere else."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             for row, text in enumerate(texts(batch.column("text"))):
+                if not batch.column("edges")[row].is_valid:
+                    continue
                 words = hashes.of(text.split())
                 starts = _around(np.asarray(batch.column("edges")[row].values), len(words), window)
                 yield pa.record_batch(
@@ -113,10 +116,8 @@ def _single_windows(docs: DataFrame, marks: DataFrame, window: int) -> DataFrame
                      pa.concat_arrays([batch.column("id").slice(row, 1)]).take(pa.array(np.zeros(len(starts), np.int32))),
                      pa.array(starts.astype(np.int32))], ["content", "check", "id", "start"])
 
-    kind = docs.schema["id"].dataType.simpleString()
-    # ``lone`` isn't needed here, but with it Spark sees the marks as the same table everywhere and makes them once.
-    windows = (docs.join(marks.where(F.size("edges") > 0), "id").select("id", "text", "lone", "edges")
-               .mapInArrow(lambda batches: merged(run(batches)), f"content bigint, check bigint, id {kind}, start int"))
+    kind = marked.schema["id"].dataType.simpleString()
+    windows = marked.mapInArrow(lambda batches: merged(run(batches)), f"content bigint, check bigint, id {kind}, start int")
     return (windows.groupBy("content", "check").agg(F.count("*").alias("n"), F.min(F.struct("id", "start")).alias("first"))
             .where("n = 1").groupBy("first.id").agg(F.collect_list("first.start").alias("singles")))
 
@@ -145,10 +146,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     changed. Other columns of ``docs`` are ignored.
     """
     plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    # Both joins below place the texts by id in the same way, so Spark moves them once.
     named = plain.where("id is not null")
-    marks = _marks(named, window)
-    searched = named.join(marks, "id", "left").join(_single_windows(named, marks, window), "id", "left")
+    # Both uses below read the same join, unfiltered, so Spark makes the marks once.
+    marked = named.join(_marks(named, window), "id", "left").select("id", "text", "lone", "edges")
+    searched = marked.join(_single_windows(marked, window), "id", "left")
     nothing = F.lit(None).cast("array<int>")
     unnamed = plain.where("id is null").select("id", "text", nothing.alias("lone"), nothing.alias("edges"), nothing.alias("singles"))
 
