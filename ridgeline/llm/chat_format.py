@@ -80,9 +80,10 @@ def format_conversations(turns: DataFrame, id_col: str = "conv_id", turn_col: st
 
 def formatted_digests(turns: DataFrame) -> DataFrame:
     """Format (conv_id, turn, role, text) and sum up what the parser reads back from the output."""
-    read = format_conversations(turns).select("conv_id", "formatted", parse(F.col("formatted")).alias("turns"))
+    read = format_conversations(turns).select("conv_id", "formatted", "loss_spans", parse(F.col("formatted")).alias("turns"))
     everything = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    trained = F.array_join(F.transform(F.filter("turns", lambda t: t["role"] == TRAINED_ROLE), lambda t: t["text"]), "")
+    trained = F.array_join(F.transform("loss_spans", lambda span: unescape(
+        F.substr("formatted", (span["start"] + 1).cast("int"), span["length"].cast("int")))), "")
     return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(everything, 256).alias("turns_sha256"),
                        F.length(trained).cast("long").alias("loss_chars"), F.sha2(trained, 256).alias("loss_sha256"),
                        F.length("formatted").cast("long").alias("formatted_chars"))
