@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm.hashing import WordHashes, texts, window_hashes
+from ridgeline.llm.hashing import bounded, texts, window_hashes, word_hashes
 from ridgeline.session import read_table
 
 # From this many bytes on: least and greatest accepted ratio of raw to compressed size.
@@ -77,19 +77,13 @@ class Quality(NamedTuple):
     kept: bool
 
 
-class Judge:
-    """Judges the texts of one task."""
-
-    def __init__(self) -> None:
-        self.hashes = WordHashes()
-        self.compressor = zstandard.ZstdCompressor(level=3, write_content_size=False)
-
-    def quality(self, text: bytes) -> Quality:
-        words = text.split()
-        repeated = _repeated_words(self.hashes.of(words))
+def _qualities(column: pa.Array) -> Iterator[Quality]:
+    compressor = zstandard.ZstdCompressor(level=3, write_content_size=False)
+    for text, words in zip(texts(column), word_hashes(column)):
+        repeated = _repeated_words(words)
         failed = len(words) < LEAST_WORDS or 100 * repeated > MOST_REPEATED_PERCENT * len(words)
-        return Quality(len(words), len(text.translate(None, _NOT_COUNTED)), len(text) - len(text.translate(None, SYMBOLS)),
-                       _repeated_lines(text), repeated, failed, not failed and _compresses_like_prose(text, self.compressor))
+        yield Quality(len(words), len(text.translate(None, _NOT_COUNTED)), len(text) - len(text.translate(None, SYMBOLS)),
+                      _repeated_lines(text), repeated, failed, not failed and _compresses_like_prose(text, compressor))
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -99,9 +93,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     columns of ``docs`` are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        judge = Judge()
-        for batch in batches:
-            found = [judge.quality(text) for text in texts(batch.column("text"))]
+        for batch in bounded(batches):
+            found = list(_qualities(batch.column("text")))
             columns = [pa.array([q[i] for q in found], pa.int64() if i < 5 else pa.bool_()) for i in range(len(Quality._fields))]
             yield pa.record_batch([batch.column("id"), *columns], ["id", *Quality._fields])
 
@@ -114,9 +107,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 def keep_good_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text passes, with all their columns."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        judge = Judge()
-        for batch in batches:
-            yield batch.filter(pa.array([judge.quality(text).kept for text in texts(batch.column(text_col))], pa.bool_()))
+        for batch in bounded(batches, text_col):
+            yield batch.filter(pa.array([q.kept for q in _qualities(batch.column(text_col))], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -1,36 +1,65 @@
-"""Word and word-window hashes for documents that arrive in Arrow batches.
+"""Words, word hashes and word-window hashes for documents that arrive in Arrow batches.
 
-Words are the runs of bytes other than ASCII white space, which is how
-``bytes.split()`` cuts; ``bytes.lower()`` folds A-Z only.
+Words are the runs of characters other than ASCII white space. All texts of a batch are
+cut and hashed together, and each distinct word is hashed once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 
-_REMEMBERED_WORDS = 500_000
+BYTES_AT_ONCE = 1 << 24
 _ODD_A = np.uint64(0x9E3779B97F4A7C15)
 _ODD_B = np.uint64(0xD6E8FEB86659FD93)
 
 
-class WordHashes(dict):
-    """Remembers the 64-bit hash of each word; forgets all of them when full."""
+def bounded(batches: Iterator[pa.RecordBatch], text_col: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about BYTES_AT_ONCE of text, or one longer text."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_numpy()
+        starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // BYTES_AT_ONCE, prepend=-1))
+        for start, stop in pairwise([*starts.tolist(), batch.num_rows]):
+            yield batch.slice(start, stop - start)
+
+
+def split_words(column: pa.Array, fold: bool = False) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in a row, and where each text's words start and stop.
+
+    ``fold`` puts A-Z in lower case. A null has no words.
+    """
+    plain = pc.fill_null(column.cast(pa.large_string()), "")
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(plain) if fold else plain)
+    found = lists.flatten()
+    real = pc.greater(pc.binary_length(found), 0)
+    words_before = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False))])
+    return found.filter(real), words_before[lists.offsets.to_numpy()]
+
+
+def hash_distinct(words: pa.Array) -> np.ndarray:
+    """The 64-bit hash of each word."""
+    return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
+
+
+def hash_words(words: pa.Array) -> np.ndarray:
+    """As ``hash_distinct``, for words that come again and again."""
+    coded = words.dictionary_encode()
+    return hash_distinct(coded.dictionary)[coded.indices.to_numpy()]
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def word_hashes(column: pa.Array, fold: bool = False) -> list[np.ndarray]:
+    """The hashes of each text's words, in order."""
+    words, bounds = split_words(column, fold)
+    return np.split(hash_words(words), bounds[1:-1])
 
 
-def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Hashes of pairs of hashes."""
     mixed = left * _ODD_A + right
     mixed ^= mixed >> np.uint64(29)
     mixed *= _ODD_B
@@ -50,12 +79,12 @@ def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
     block, size, out, done, rest = words, 1, None, 0, length
     while True:
         if rest & 1:
-            out = block[:n] if out is None else _joined(out, block[done:done + n])
+            out = block[:n] if out is None else joined(out, block[done:done + n])
             done += size
         rest >>= 1
         if not rest:
             return out
-        block = _joined(block[:-size], block[size:])
+        block = joined(block[:-size], block[size:])
         size *= 2
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.llm.components import connected_components
-from ridgeline.llm.hashing import WordHashes, list_column, shingle_set, texts
+from ridgeline.llm.hashing import bounded, list_column, shingle_set, word_hashes
 from ridgeline.session import checkpoint_root, read_table, shared_folder
 
 SHINGLE_WORDS = 5
@@ -39,9 +39,8 @@ MISSED_LINKS = 1e-9  # chance that the sketches hide a link at the threshold
 def shingle_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """(id, shingles) from (id, text): the distinct shingle hashes of whole texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            sets = [shingle_set(hashes.of(t.lower().split()), shingle_words) for t in texts(batch.column("text"))]
+        for batch in bounded(batches):
+            sets = [shingle_set(words, shingle_words) for words in word_hashes(batch.column("text"), fold=True)]
             yield pa.record_batch([batch.column("id"), list_column(sets, pa.int64())], ["id", "shingles"])
 
     return docs.select("id", "text").mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, shingles array<bigint>")
@@ -50,9 +49,8 @@ def shingle_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 def sketches(docs: DataFrame, sketch_size: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """(id, n_shingles, set_digest, sketch) from (id, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            sets = [shingle_set(hashes.of(t.lower().split()), shingle_words) for t in texts(batch.column("text"))]
+        for batch in bounded(batches):
+            sets = [shingle_set(words, shingle_words) for words in word_hashes(batch.column("text"), fold=True)]
             yield pa.record_batch(
                 [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),

@@ -10,16 +10,15 @@ linear, the trained model shrinks to one number per bucket, which scoring tasks
 from __future__ import annotations
 
 from collections.abc import Iterator
-from operator import eq
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm.hashing import list_column
+from ridgeline.llm.hashing import bounded, hash_distinct, list_column, split_words, window_hashes
 from ridgeline.session import read_table
 
 BUCKETS = 1 << 16
@@ -29,7 +28,6 @@ NGRAMS = (3, 4)
 EPOCHS = 5
 LEARNING_RATE = 0.5
 SAMPLE_DOCUMENTS = 3_000  # labelled documents to train on, at most
-_REMEMBERED_WORDS = 200_000
 
 
 class QualityModel(NamedTuple):
@@ -38,52 +36,49 @@ class QualityModel(NamedTuple):
     bias: float
 
 
-def _buckets(word: str) -> list[int]:
-    marked = f"<{word}>"
-    parts = [word] + [marked[i:i + n] for n in NGRAMS for i in range(len(marked) - n + 1)]
-    return [xxhash.xxh3_64_intdigest(p.encode()) % SAME_AGAIN for p in parts]
-
-
-def _repeats(words: list[str]) -> int:
-    """Words that repeat the one before them, whichever word it is."""
-    return sum(map(eq, words, words[1:]))
-
-
-class _WordBuckets(dict):
-    def __missing__(self, word: str) -> list[int]:
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        value = self[word] = _buckets(word)
-        return value
-
-
-class _WordScores(dict):
-    """(sum of weights, number of features) by word."""
-
-    def __init__(self, weights: np.ndarray) -> None:
-        super().__init__()
-        self.weights = weights
-
-    def __missing__(self, word: str) -> tuple[float, int]:
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        buckets = _buckets(word)
-        value = self[word] = (float(self.weights[buckets].sum()), len(buckets))
-        return value
-
-
-def _features(labelled: DataFrame) -> DataFrame:
+class _Features(NamedTuple):
+    """What a batch of texts consists of. Word i of all words stands in text ``text[i]`` and is the
+    distinct word ``word[i]``; bucket ``buckets[j]`` belongs to the distinct word ``owner[j]``."""
+    text: np.ndarray
+    word: np.ndarray
+    owner: np.ndarray
+    buckets: np.ndarray
+    repeats: np.ndarray  # by text: words that repeat the one before them, whichever word it is
+
+
+def _features(texts: pa.Array) -> _Features:
+    words, bounds = split_words(texts)
+    coded = words.dictionary_encode()
+    distinct, word = coded.dictionary, coded.indices.to_numpy()
+    text = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    again = (word[1:] == word[:-1]) & (text[1:] == text[:-1])
+
+    characters = np.frombuffer("".join(f"<{w}>" for w in distinct.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    of_character = np.repeat(np.arange(len(distinct)), pc.utf8_length(distinct).to_numpy() + 2)
+    owners, hashes = [np.arange(len(distinct))], [hash_distinct(distinct)]
+    for n in NGRAMS:
+        ngrams = window_hashes(characters, n)
+        inside = of_character[:len(ngrams)] == of_character[n - 1:]
+        owners.append(of_character[:len(ngrams)][inside])
+        hashes.append(ngrams[inside])
+    return _Features(text, word, np.concatenate(owners), (np.concatenate(hashes) % np.uint64(SAME_AGAIN)).astype(np.int32),
+                     np.bincount(text[1:][again], minlength=len(texts)))
+
+
+def _averages(labelled: DataFrame) -> DataFrame:
     """(label, buckets, shares): how much of each document's average every bucket makes up."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _WordBuckets()
-        for batch in batches:
+        for batch in bounded(batches):
+            found = _features(batch.column("text"))
+            by_owner = found.buckets[np.argsort(found.owner, kind="stable")]
+            buckets_of = np.split(by_owner, np.cumsum(np.bincount(found.owner))[:-1])
             ids, shares = [], []
-            for text in batch.column("text"):
-                words = (text.as_py() or "").split()
-                found = [b for word in words for b in known[word]] + [SAME_AGAIN] * _repeats(words)
-                bucket, times = np.unique(np.array(found, np.int32), return_counts=True)
+            for text, repeats in enumerate(found.repeats):
+                own = found.word[slice(*np.searchsorted(found.text, [text, text + 1]))]
+                bucket, times = np.unique(np.concatenate([np.full(repeats, SAME_AGAIN, np.int32), *(buckets_of[w] for w in own)]),
+                                          return_counts=True)
                 ids.append(bucket)
-                shares.append((times / max(1, len(found))).astype(np.float32))
+                shares.append((times / max(1, times.sum())).astype(np.float32))
             yield pa.record_batch([batch.column("label"), list_column(ids, pa.int32()), list_column(shares, pa.float32())],
                                   ["label", "buckets", "shares"])
 
@@ -120,7 +115,7 @@ def train_quality_model(labelled: DataFrame, sample_documents: int = SAMPLE_DOCU
     """
     usable = labelled.where("label in (0, 1)").select("id", "text", F.col("label").cast("int").alias("label"))
     chosen = usable.select("id").orderBy(F.xxhash64("id"), "id").limit(sample_documents)
-    sample = _features(usable.join(chosen.distinct(), "id", "left_semi"))
+    sample = _averages(usable.join(chosen.distinct(), "id", "left_semi"))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels, buckets, shares = [], [], []
@@ -142,18 +137,12 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
     Whole texts are scored. A text without words, or a null, gets what the bias alone says.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _WordScores(model.weights)
-        for batch in batches:
-            scores = []
-            for text in batch.column("text"):
-                words = (text.as_py() or "").split()
-                features = _repeats(words)
-                total = features * float(model.weights[SAME_AGAIN])
-                for word in words:
-                    weight, n = known[word]
-                    total += weight
-                    features += n
-                scores.append(1 / (1 + np.exp(-(total / max(1, features) + model.bias))))
+        for batch in bounded(batches):
+            found, n = _features(batch.column("text")), batch.num_rows
+            weight_of, size_of = np.bincount(found.owner, model.weights[found.buckets]), np.bincount(found.owner)
+            total = np.bincount(found.text, weight_of[found.word], n) + found.repeats * float(model.weights[SAME_AGAIN])
+            size = np.bincount(found.text, size_of[found.word], n) + found.repeats
+            scores = 1 / (1 + np.exp(-(total / np.maximum(1, size) + model.bias)))
             yield pa.record_batch([batch.column("id"), pa.array(scores, pa.float64())], ["id", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()

@@ -17,16 +17,16 @@ copies of a common passage together; everything else that was looked at repeats.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm.hashing import WordHashes, merged, texts, window_hashes
+from ridgeline.llm.hashing import bounded, hash_words, joined, merged, split_words, window_hashes, word_hashes
 from ridgeline.session import read_table
 
 WINDOW_WORDS = 35
@@ -50,6 +50,14 @@ def _anchors(half_hashes: np.ndarray, per_window: int) -> np.ndarray:
     return np.flatnonzero(highest == half_hashes)
 
 
+def _covered(halves: np.ndarray, starts: np.ndarray, half: int, length: int) -> np.ndarray:
+    """Hashes of ``length`` words from each start, put together from the half windows that cover them."""
+    out = halves[starts]
+    for offset in [*range(half, length - half, half), length - half]:
+        out = joined(out, halves[starts + offset])
+    return out
+
+
 def _anchor_rows(docs: DataFrame, window: int) -> DataFrame:
     """(anchor, around, id, at): around is the hash of all words that full windows with
     the anchor can cover, and at its first word."""
@@ -57,19 +65,16 @@ def _anchor_rows(docs: DataFrame, window: int) -> DataFrame:
     reach = window - half
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            for row, text in enumerate(texts(batch.column("text"))):
-                words = hashes.of(text.split())
+        for batch in bounded(batches, "_text"):
+            for row, words in enumerate(word_hashes(batch.column("_text"))):
                 n = len(words)
                 if n < window:
                     continue
                 halves = window_hashes(words, half)
                 at = _anchors(halves, reach + 1)
-                whole = window_hashes(words, window + reach)
-                inner = (at >= reach) & (at - reach < len(whole))
+                inner = (at >= reach) & (at + window <= n)
                 around = np.empty(len(at), np.uint64)
-                around[inner] = whole[at[inner] - reach]
+                around[inner] = _covered(halves, at[inner] - reach, half, window + reach)
                 for i in np.flatnonzero(~inner):  # cut short by an end of the text
                     start = max(0, at[i] - reach)
                     around[i] = xxhash.xxh3_64_intdigest(words[start:at[i] + window].tobytes(), seed=int(at[i] - start))
@@ -79,7 +84,7 @@ def _anchor_rows(docs: DataFrame, window: int) -> DataFrame:
                      pa.array(at.astype(np.int32))], ["anchor", "around", "id", "at"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.select("id", "text").mapInArrow(lambda batches: merged(run(batches)), f"anchor bigint, around bigint, id {kind}, at int")
+    return docs.select("id", "_text").mapInArrow(lambda batches: merged(run(batches)), f"anchor bigint, around bigint, id {kind}, at int")
 
 
 def _around(anchors: np.ndarray, n_words: int, window: int) -> np.ndarray:
@@ -101,23 +106,23 @@ def _marks(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _single_windows(marked: DataFrame, window: int) -> DataFrame:
-    """(id, singles) from (id, text, lone, edges): starts of the windows around ``edges`` that occur nowhere else."""
+    """(id, singles) from (id, _text, lone, edges): starts of the windows around ``edges`` that occur nowhere else."""
+    half = window // 2
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            for row, text in enumerate(texts(batch.column("text"))):
-                if not batch.column("edges")[row].is_valid:
-                    continue
-                words = hashes.of(text.split())
+        for batch in bounded(batches, "_text"):
+            for row, words in enumerate(word_hashes(batch.column("_text"))):
                 starts = _around(np.asarray(batch.column("edges")[row].values), len(words), window)
+                halves = window_hashes(words, half)
                 yield pa.record_batch(
-                    [pa.array(window_hashes(words, window)[starts].view(np.int64)),
-                     pa.array(window_hashes(~words, window)[starts].view(np.int64)),
+                    [pa.array(_covered(halves, starts, half, window).view(np.int64)),
+                     pa.array(_covered(~halves, starts, half, window).view(np.int64)),
                      pa.concat_arrays([batch.column("id").slice(row, 1)]).take(pa.array(np.zeros(len(starts), np.int32))),
                      pa.array(starts.astype(np.int32))], ["content", "check", "id", "start"])
 
     kind = marked.schema["id"].dataType.simpleString()
-    windows = marked.mapInArrow(lambda batches: merged(run(batches)), f"content bigint, check bigint, id {kind}, start int")
+    windows = marked.where(F.size("edges") > 0).select("id", "_text", "edges").mapInArrow(
+        lambda batches: merged(run(batches)), f"content bigint, check bigint, id {kind}, start int")
     return (windows.groupBy("content", "check").agg(F.count("*").alias("n"), F.min(F.struct("id", "start")).alias("first"))
             .where("n = 1").groupBy("first.id").agg(F.collect_list("first.start").alias("singles")))
 
@@ -145,34 +150,30 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     words. Ids are expected to be unique; rows with a null id are neither searched nor
     changed. Other columns of ``docs`` are ignored.
     """
-    plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("_text"))
     named = plain.where("id is not null")
-    # Both uses below read the same join, unfiltered, so Spark makes the marks once.
-    marked = named.join(_marks(named, window), "id", "left").select("id", "text", "lone", "edges")
+    # Both uses below read the same texts and marks. Under a name of its own, the text column
+    # is planned alike in both, so Spark shuffles the texts once.
+    marked = named.join(_marks(named, window), "id", "left").select("id", "_text", "lone", "edges")
     searched = marked.join(_single_windows(marked, window), "id", "left")
     nothing = F.lit(None).cast("array<int>")
-    unnamed = plain.where("id is null").select("id", "text", nothing.alias("lone"), nothing.alias("edges"), nothing.alias("singles"))
+    unnamed = plain.where("id is null").select("id", "_text", nothing.alias("lone"), nothing.alias("edges"), nothing.alias("singles"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            counts, removed, kept = [], [], []
-            for row, text in enumerate(texts(batch.column("text"))):
-                words = text.split()
-                if batch.column("id")[row].is_valid:
-                    found = [np.asarray(c[row].values if c[row].is_valid else [], np.int64) for c in batch.columns[2:]]
-                    left = np.flatnonzero(~_repeated(hashes.of(words), *found, window))
-                else:
-                    left = range(len(words))
-                counts.append(len(words))
-                removed.append(len(words) - len(left))
-                kept.append(b" ".join(words if len(left) == len(words) else [words[i] for i in left]))
-            yield pa.record_batch([batch.column("id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
-                                   pa.array(kept, pa.binary()).cast(pa.string())],
-                                  ["id", "n_words", "n_removed", "kept_text"])
+        for batch in bounded(batches, "_text"):
+            words, bounds = split_words(batch.column("_text"))
+            hashes, gone = hash_words(words), np.zeros(len(words), bool)
+            for row in np.flatnonzero(batch.column("id").is_valid()):
+                own = slice(bounds[row], bounds[row + 1])
+                marks = [np.asarray(c[row].values if c[row].is_valid else [], np.int64) for c in batch.columns[2:]]
+                gone[own] = _repeated(hashes[own], *marks, window)
+            gone_before = np.concatenate([[0], np.cumsum(gone)])[bounds]
+            kept = pa.ListArray.from_arrays((bounds - gone_before).astype(np.int32), words.filter(pa.array(~gone)))
+            yield pa.record_batch([batch.column("id"), pa.array(np.diff(bounds)), pa.array(np.diff(gone_before)),
+                                   pc.binary_join(kept, pa.scalar(" ", kept.type.value_type)).cast(pa.string())], ["id", "n_words", "n_removed", "kept_text"])
 
     kind = plain.schema["id"].dataType.simpleString()
-    return (searched.select("id", "text", "lone", "edges", "singles").union(unnamed)
+    return (searched.select("id", "_text", "lone", "edges", "singles").union(unnamed)
             .mapInArrow(run, f"id {kind}, n_words bigint, n_removed bigint, kept_text string")
             .withColumnRenamed("id", id_col))
 
