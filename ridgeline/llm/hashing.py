@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BYTES_AT_ONCE = 1 << 24
+BYTES_AT_ONCE = 1 << 22
 _ODD_A = np.uint64(0x9E3779B97F4A7C15)
 _ODD_B = np.uint64(0xD6E8FEB86659FD93)
 
