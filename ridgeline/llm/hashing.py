@@ -34,11 +34,13 @@ def split_words(column: pa.Array, fold: bool = False) -> tuple[pa.Array, np.ndar
     ``fold`` puts A-Z in lower case. A null has no words.
     """
     plain = pc.fill_null(column.cast(pa.large_string()), "")
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(plain) if fold else plain)
+    lists = pc.ascii_split_whitespace(plain)
     found = lists.flatten()
     real = pc.greater(pc.binary_length(found), 0)
     words_before = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False))])
-    return found.filter(real), words_before[lists.offsets.to_numpy()]
+    words = found.filter(real)
+    # Folding comes last: ascii_lower garbles a text column that is a slice of another.
+    return pc.ascii_lower(words) if fold else words, words_before[lists.offsets.to_numpy()]
 
 
 def hash_distinct(words: pa.Array) -> np.ndarray:
