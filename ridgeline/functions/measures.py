@@ -6,10 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def tenths_celsius_to_fahrenheit(c: str | Column) -> Column:
-    """Tenths of a degree Celsius to degrees Fahrenheit, rounded half up to 2 decimals."""
+def tenths_celsius_to_fahrenheit(c: str | Column, digits: int | None = 2) -> Column:
+    """Tenths of a degree Celsius to degrees Fahrenheit, rounded half up to ``digits`` decimals if given."""
     t = (F.col(c) if isinstance(c, str) else c).cast("double")
-    return F.round(t * 0.1 * 9.0 / 5.0 + 32.0, 2)
+    fahrenheit = t * 0.1 * 9.0 / 5.0 + 32.0
+    return fahrenheit if digits is None else F.round(fahrenheit, digits)
 
 
 def round_half_up_ratio(numerator: Column, denominator: Column, digits: int = 2) -> Column:

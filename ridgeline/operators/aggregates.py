@@ -7,7 +7,7 @@ per map task rather than all of its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.functions.measures import round_half_up_ratio, tenths_celsius_to_fahrenheit
@@ -90,6 +90,28 @@ def temperature_extremes(readings: DataFrame) -> DataFrame:
     )
 
 
+def monthly_climate(readings: DataFrame) -> DataFrame:
+    """Per station and month: mean high and low in °F and total precipitation in mm.
+
+    Readings with a quality flag or without a value don't count. A day's value is the mean of
+    its distinct readings, so repeated rows add no weight.
+    """
+    passed = readings.where(F.col("measure_type").isin("TMAX", "TMIN", "PRCP") & F.col("reading").isNotNull()
+                            & ~F.isnan("reading") & (F.coalesce("q_flag", F.lit("")) == ""))
+    day = ["station_id", "obs_date", "measure_type"]
+    daily = (passed.select(*day, F.col("reading").cast("double").alias("reading")).distinct()
+             .groupBy(*day).agg(F.avg("reading").alias("value")))
+
+    def of(measure: str) -> Column:
+        return F.when(F.col("measure_type") == measure, F.col("value"))
+
+    month = F.call_function("div", F.col("obs_date"), F.lit(100)).cast("int").alias("month")
+    return daily.groupBy("station_id", month).agg(
+        tenths_celsius_to_fahrenheit(F.avg(of("TMAX")), digits=None).alias("mean_high_f"),
+        tenths_celsius_to_fahrenheit(F.avg(of("TMIN")), digits=None).alias("mean_low_f"),
+        (F.sum(of("PRCP")) * 0.1).alias("precipitation_mm"))
+
+
 # --- purchases ----------------------------------------------------------------
 
 def purchases_from_orders(orders: DataFrame) -> DataFrame:

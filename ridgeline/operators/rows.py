@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from ridgeline.session import checkpoint_root
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str] | None = None) -> DataFrame:
+def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str] | None = None,
+               last: bool = False) -> DataFrame:
     """One row per ``keys``: the least row in ascending order of ``order`` (default:
-    every column left to right), nulls first.
+    every column left to right), nulls first; with ``last``, the greatest.
 
     Struct comparison is field by field with nulls first, so ``min(struct)`` is
     exactly "the first row in that order"; rows equal in every ordered column
@@ -28,7 +29,7 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str] | None =
     rest = [c for c in df.columns if c not in order]
     packed = F.struct(*[F.col(c) for c in order + rest]).alias("_first")
     key_cols = [F.col(k) for k in keys]
-    firsts = df.groupBy(*key_cols).agg(F.min(packed).alias("_first"))
+    firsts = df.groupBy(*key_cols).agg((F.max if last else F.min)(packed).alias("_first"))
     return firsts.select(*[F.col(f"_first.{c}").alias(c) for c in df.columns])
 
 

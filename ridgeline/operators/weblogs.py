@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeline.operators.rows import number_small
@@ -59,3 +59,29 @@ def approx_response_size_quantiles(logs: DataFrame, accuracy: int = 10_000) -> D
     )
     return agg.select("endpoint", "n", F.get("_q", 0).cast("int").alias("p50"),
                       F.get("_q", 1).cast("int").alias("p95"))
+
+
+def visitor_sessions(logs: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Each host's requests grouped into visits, cut where more than ``gap_seconds`` pass without one.
+
+    Requests in the same slot of ``gap_seconds`` always belong together, so lines are first
+    folded into slots and only those are put in order. A host with a large part of all lines
+    is then no larger than one that calls once per slot.
+    """
+    seen = logs.where((F.col("host") != "") & F.col("event_time").isNotNull())
+    slot = F.floor(F.unix_timestamp("event_time") / gap_seconds).alias("slot")
+    visits = seen.groupBy("host", slot, "endpoint").agg(
+        F.count(F.lit(1)).alias("n"), F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+
+    in_time = Window.partitionBy("host").orderBy("slot")
+    slots = (visits.groupBy("host", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+             .withColumn("before", F.lag("last").over(in_time)))
+    pause = F.unix_timestamp("first") - F.unix_timestamp("before")
+    starts = slots.withColumn("start", F.when(F.col("before").isNull() | (pause > gap_seconds), F.col("first")))
+    sessions = starts.select("host", "slot", F.last("start", ignorenulls=True).over(in_time).alias("session_start"))
+
+    per_endpoint = visits.join(sessions, ["host", "slot"]).groupBy("host", "session_start", "endpoint").agg(
+        F.sum("n").alias("n"), F.max("last").alias("last"))
+    return per_endpoint.groupBy("host", "session_start").agg(
+        F.max("last").alias("session_end"), F.sum("n").alias("n"),
+        F.count(F.when(F.col("endpoint") != "", F.lit(1))).alias("endpoints"))

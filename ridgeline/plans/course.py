@@ -70,6 +70,11 @@ def station_temperature_extremes(spark: SparkSession, data: str) -> DataFrame:
     return agg.temperature_extremes(read_table(spark, data, "weather_readings"))
 
 
+def monthly_station_climate(spark: SparkSession, data: str) -> DataFrame:
+    """Monthly mean high, mean low and precipitation per station, from readings that passed quality control."""
+    return agg.monthly_climate(read_table(spark, data, "weather_readings"))
+
+
 # --- spending -----------------------------------------------------------------
 
 def total_spent_by_customer(spark: SparkSession, data: str) -> DataFrame:

@@ -12,7 +12,7 @@ import logging
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.functions.address import (
@@ -391,3 +391,26 @@ def export_parcel_indicator_codes(spark: SparkSession, data: str, out_dir: str |
     if export:
         write_single_csv(codes, _out(spark, out_dir, "export_parcel_indicator_codes"))
     return codes
+
+
+# --- recorder keys and price trends ----------------------------------------------------------
+
+def standardize_recorder_addresses(spark: SparkSession, data: str) -> DataFrame:
+    """Recorder street names and addresses with the suffix rules applied, as matching keys."""
+    def std(column: str) -> Column:
+        return standardize_address(F.coalesce(F.col(column), F.lit("")))
+
+    return read_table(spark, data, "recorder_records").select(
+        "apn_formatted", std("property_address_street_name").alias("street_name_std"),
+        std("property_address_full").alias("address_std"), pad_zip("property_address_zip").alias("zip"))
+
+
+def zip_price_trends(spark: SparkSession, data: str) -> DataFrame:
+    """Median sale price per ZIP and month, and its ratio to the same month a year earlier."""
+    sales = keep_first(read_table(spark, data, "home_sales"), ["document_number"], last=True).where(
+        F.col("sale_date").isNotNull() & (F.col("sale_price") > 0) & (F.trim("zip") != ""))
+    monthly = sales.groupBy(F.substring(pad_zip("zip"), 1, 5).alias("zip5"),
+                            F.trunc("sale_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_sales"), F.median(F.col("sale_price").cast("double")).alias("median_price"))
+    year_before = Window.partitionBy("zip5").orderBy(F.year("month") * 12 + F.month("month")).rangeBetween(-12, -12)
+    return monthly.withColumn("year_ratio", F.col("median_price") / F.first("median_price").over(year_before))

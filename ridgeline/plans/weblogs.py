@@ -37,3 +37,8 @@ def approx_distinct_hosts_per_day(spark: SparkSession, data: str) -> DataFrame:
 def approx_response_size_quantiles(spark: SparkSession, data: str) -> DataFrame:
     """Approximate median and 95th percentile response size per endpoint."""
     return weblogs.approx_response_size_quantiles(parse_access_logs(spark, data))
+
+
+def visitor_sessions(spark: SparkSession, data: str) -> DataFrame:
+    """Each host's requests as visits separated by more than 30 minutes of silence."""
+    return weblogs.visitor_sessions(parse_access_logs(spark, data))
