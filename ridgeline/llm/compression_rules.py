@@ -3,12 +3,19 @@
 Ordinary prose shrinks by a factor that depends little on language or subject, but
 grows with length, since longer texts offer more to refer back to. ``BANDS`` holds the
 accepted factors by length. Boilerplate loops and word salads from few words lie above
-their band; keys, dumps and encoded data below it. The whole text is measured first,
-then chunks of a fixed size, which show junk that a long text would average out.
+their band; keys, dumps and encoded data below it.
+
+Symbols strewn between words compress well, so they raise the factor, but by less than
+prose differs by subject. They show when the text is compared with its own words: with
+punctuation taken out, prose keeps its factor, whatever its vocabulary and length.
+
+The whole text is measured first, then chunks of a fixed size, which show junk that a
+long text would average out.
 """
 
 from __future__ import annotations
 
+import string
 from bisect import bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -24,12 +31,16 @@ from ridgeline.session import read_table
 
 # From this many bytes on: least and greatest accepted ratio of raw to compressed size.
 BANDS = ((0, 0.0, 2.2), (100, 0.8, 2.6), (400, 1.1, 3.0), (1600, 1.3, 3.4), (6400, 1.4, 4.0), (50_000, 1.4, 5.0))
+# How far punctuation and symbols may raise the ratio over that of the words alone. Prose stays below 1.02.
+MOST_SYMBOL_GAIN = 1.05
+SYMBOL_GAIN_BYTES = 100  # shorter texts hardly compress, so their ratios can't be compared
 CHUNK_BYTES = 4096
 BAD_CHUNK_SHARE = 0.25  # a text goes if more of its chunks than this lie outside their band
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 REPEAT_WORDS = 5
 SYMBOLS = b"#*$%&|<>"
+_PUNCTUATION = string.punctuation.encode()
 _NOT_COUNTED = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))  # white space, and all but the first byte of a character
 
 
@@ -51,16 +62,20 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _in_band(size: int, compressed: int) -> bool:
-    _, least, most = BANDS[bisect_right(BANDS, (size, np.inf)) - 1]
-    return least <= size / compressed <= most
+def _is_like_prose(text: bytes, compressor: zstandard.ZstdCompressor) -> bool:
+    _, least, most = BANDS[bisect_right(BANDS, (len(text), np.inf)) - 1]
+    ratio = len(text) / len(compressor.compress(text))
+    if not least <= ratio <= most or len(text) < SYMBOL_GAIN_BYTES:
+        return least <= ratio <= most
+    words = b" ".join(text.translate(None, _PUNCTUATION).split())
+    return ratio <= MOST_SYMBOL_GAIN * len(words) / len(compressor.compress(words))
 
 
 def _compresses_like_prose(text: bytes, compressor: zstandard.ZstdCompressor) -> bool:
-    if not _in_band(len(text), len(compressor.compress(text))):
+    if not _is_like_prose(text, compressor):
         return False
     chunks = [text[i:i + CHUNK_BYTES] for i in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    bad = sum(not _in_band(CHUNK_BYTES, len(compressor.compress(chunk))) for chunk in chunks)
+    bad = sum(not _is_like_prose(chunk, compressor) for chunk in chunks)
     return bad <= BAD_CHUNK_SHARE * len(chunks)
 
 

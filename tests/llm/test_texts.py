@@ -140,6 +140,17 @@ def test_compression_separates_prose_from_loops_and_noise(spark):
     assert kept == {2, 4}
 
 
+def test_symbols_between_words_are_no_prose(spark):
+    """The texts are made up: random words, plain and with symbols strewn in."""
+    rng = random.Random(6)
+    plain = lambda n: ["".join(rng.choices("etaoinshrdlu", k=rng.randrange(2, 9))) + rng.choice(["", "", "", "", ",", "."]) for _ in range(n)]
+    texts = [(i, " ".join(plain(n))) for i, n in enumerate((60, 300, 3000))]
+    texts += [(10 + i, " | ".join(plain(n))) for i, n in enumerate((300, 3000))]
+    texts += [(20 + i, " ".join(w + rng.choice(["###", "&&&", "***"]) for w in plain(n))) for i, n in enumerate((300, 3000))]
+    texts += [(30, " ".join(plain(2000)) + " " + " | ".join(plain(1500)))]
+    assert {r.doc_id for r in keep_good_documents(spark.createDataFrame(texts, "doc_id int, text string")).collect()} == {0, 1, 2}
+
+
 def test_mix_meets_its_targets_and_repeats_itself(docs, texts):
     mix = mix_sources(docs, shard_words=5000)
     rows = mix.collect()
