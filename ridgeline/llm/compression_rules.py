@@ -74,7 +74,8 @@ def _is_like_prose(text: bytes, compressor: zstandard.ZstdCompressor) -> bool:
 def _compresses_like_prose(text: bytes, compressor: zstandard.ZstdCompressor) -> bool:
     if not _is_like_prose(text, compressor):
         return False
-    chunks = [text[i:i + CHUNK_BYTES] for i in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    ends = [*range(CHUNK_BYTES, len(text), CHUNK_BYTES), len(text)] if len(text) >= CHUNK_BYTES else []
+    chunks = [text[end - CHUNK_BYTES:end] for end in ends]  # the last one reaches back into the one before
     bad = sum(not _is_like_prose(chunk, compressor) for chunk in chunks)
     return bad <= BAD_CHUNK_SHARE * len(chunks)
 

@@ -151,6 +151,15 @@ def test_symbols_between_words_are_no_prose(spark):
     assert {r.doc_id for r in keep_good_documents(spark.createDataFrame(texts, "doc_id int, text string")).collect()} == {0, 1, 2}
 
 
+def test_junk_after_the_last_full_chunk_counts(spark):
+    """The texts are made up: random words, then random characters."""
+    rng = random.Random(7)
+    prose = " ".join("".join(rng.choices("etaoinshrdlu", k=rng.randrange(2, 9))) for _ in range(1000))[:4096]
+    noise = "".join(chr(33 + b % 90) if b % 11 else " " for b in hashlib.shake_256(b"y").digest(4090))
+    rows = [(1, prose), (2, prose + noise), (3, prose + prose[:50][::-1])]
+    assert {r.doc_id for r in keep_good_documents(spark.createDataFrame(rows, "doc_id int, text string")).collect()} == {1, 3}
+
+
 def test_mix_meets_its_targets_and_repeats_itself(docs, texts):
     mix = mix_sources(docs, shard_words=5000)
     rows = mix.collect()
