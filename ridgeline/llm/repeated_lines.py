@@ -5,11 +5,15 @@ are ranked by their first 1, 2, 4, ... lines: the rank by twice as many lines fo
 from the pair of ranks at the suffix's start and at the line where its first half ends.
 Suffixes of equal rank lie side by side in the suffix array, as an interval whose
 longest common prefix has at least that many lines; such an interval is a repeated run.
-Suffixes that are alone in their rank repeat nothing and leave the search, which ends
-when none is left, or when every run is long enough in words to be judged.
+Lengths between two powers of two follow from two overlapping ranks. Suffixes that are
+alone in their rank repeat nothing and leave the search.
 
 The first occurrence of a run stays, in order of document id and line; the lines of all
-later ones go. Overlapping runs add up, so the longest repeated run goes as a whole.
+later ones go. A run counts if it has enough words in all, so its length in lines must
+not matter. As every line has a word, it is enough to look at runs of as many lines as
+words are asked for: those inside a longer run overlap and cover it from end to end.
+For the same reason, a run is passed over if it has enough words without its first
+line and also without its last one, since these two shorter runs cover it.
 """
 
 from __future__ import annotations
@@ -24,33 +28,49 @@ LEAST_WORDS = 5
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(id, at, line_no, n_words, key, check) of every line with a word; at counts these lines alone."""
+    """(id, at, line_no, words, n_words, key, check) of every line with a word; at counts these lines alone."""
     numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line_no"), F.btrim(line, F.lit(" \t\r\v\f")).alias("line")))
     return (docs.select("id", F.posexplode(F.filter(numbered, lambda x: x["line"] != "")).alias("at", "x"))
             .select("id", "at", "x.line_no", word_count(F.col("x.line")).alias("n_words"), F.xxhash64("x.line").alias("key"),
-                    F.crc32("x.line").alias("check")))
+                    F.crc32("x.line").alias("check"))
+            .withColumn("words", F.array("n_words")))
 
 
 def _ranked(suffixes: DataFrame, keys: list[str]) -> DataFrame:
-    """Suffixes that share ``keys`` with another, with their common rank and its first suffix."""
-    intervals = (suffixes.groupBy(*keys).agg(F.count("*").alias("n"), F.min(F.struct("id", "at")).alias("first"))
-                 .where("n > 1").orderBy(*keys).select(*keys, "first", F.monotonically_increasing_id().alias("rank"))
+    """Suffixes that share ``keys`` with another, with their common rank and whether an earlier one has it."""
+    intervals = (suffixes.groupBy(*keys).agg(F.count("*").alias("n_equal"), F.min(F.struct("id", "at")).alias("first"))
+                 .where("n_equal > 1").orderBy(*keys).select(*keys, "first", F.monotonically_increasing_id().alias("rank"))
                  .checkpoint())
-    return (suffixes.join(intervals, keys)
-            .select("id", "at", "line_no", "n_words", "rank", (F.struct("id", "at") > F.col("first")).alias("later")).checkpoint())
+    others = [c for c in suffixes.columns if c not in ("key", "next_key", "check")]
+    return suffixes.join(intervals, keys).select(*others, "rank", (F.struct("id", "at") > F.col("first")).alias("later")).checkpoint()
+
+
+def _longer(suffixes: DataFrame, length: int, least_words: int) -> DataFrame:
+    """Runs of ``n`` lines, from ``length`` + 1 to twice as many, that start and end with a ranked run of ``length``.
+
+    words has the number of words in each line.
+    """
+    first = suffixes.select("id", "at", "words", F.col("rank").alias("key"),
+                            F.explode(F.sequence(F.lit(length + 1), F.lit(min(2 * length, least_words)))).alias("n"))
+    last = suffixes.select("id", F.col("at").alias("last_at"), F.col("words").alias("last_words"), F.col("rank").alias("next_key"))
+    joined = first.withColumn("last_at", F.col("at") + F.col("n") - length).join(last, ["id", "last_at"])
+    words = F.concat("words", F.slice("last_words", 2 * length + 1 - F.col("n"), F.col("n") - length))
+    return (joined.select("id", "at", "n", words.alias("words"), "key", "next_key")
+            .withColumn("n_words", F.aggregate("words", F.lit(0).cast("long"), lambda total, n: total + n))
+            .where(F.col("n_words") - F.greatest(F.col("words")[0], F.element_at("words", -1)) < least_words))
 
 
 def later_copies(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """(id, line_no) of (id, text) for all lines in later copies of a repeated run."""
     suffixes = _ranked(_lines(docs).dropDuplicates(["id", "at"]), ["key", "check"])
     single = suffixes.select("id", "at", "line_no")
-    length, runs = 1, suffixes.where(F.col("later") & (F.col("n_words") >= least_words)).select("id", "at", F.lit(1).alias("n"))
+    counted = F.col("later") & (F.col("n_words") >= least_words)
+    length, runs = 1, suffixes.where(counted).select("id", "at", F.lit(1).alias("n"))
     while length < least_words and not suffixes.where(F.col("n_words") < least_words).isEmpty():
-        second = suffixes.select("id", (F.col("at") - length).alias("at"), F.col("rank").alias("next_key"), F.col("n_words").alias("next_words"))
-        longer = suffixes.join(second, ["id", "at"]).select(
-            "id", "at", "line_no", (F.col("n_words") + F.col("next_words")).alias("n_words"), F.col("rank").alias("key"), "next_key")
-        suffixes, length = _ranked(longer, ["key", "next_key"]), length * 2
-        runs = runs.union(suffixes.where(F.col("later") & (F.col("n_words") >= least_words)).select("id", "at", F.lit(length).alias("n")))
+        found = _ranked(_longer(suffixes, length, least_words), ["n", "key", "next_key"])
+        runs = runs.union(found.where(counted).select("id", "at", "n"))
+        length *= 2
+        suffixes = found.where(F.col("n") == length)
     covered = runs.select("id", F.explode(F.sequence("at", F.col("at") + F.col("n") - 1)).alias("at")).distinct()
     return covered.join(single, ["id", "at"]).select("id", "line_no")
 
@@ -58,7 +78,7 @@ def later_copies(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` with later copies of repeated line runs cut from the text, and n_lines, n_removed.
 
-    A run is 1, 2, 4, ... consecutive lines with ``least_words`` words or more in all.
+    A run is any number of consecutive lines with ``least_words`` words or more in all.
     Lines without a word are passed over in the search and stay in the text; white space
     around a line doesn't count. So a text keeps at least the first occurrence of
     every line, and a document that is a later copy throughout keeps an empty text. A null

@@ -101,11 +101,30 @@ def test_lines_of_later_copies_go(spark):
     found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_lines", F.lit("old")))
     assert {r.doc_id: r.text for r in found.collect()} == {
         1: rows[0][1], 2: "new one is here at last", 3: rows[2][1], 4: rows[3][1], 5: rows[4][1], 6: "", 7: None, 8: "",
-        9: "r r r r r", 10: rows[9][1]}
+        9: "r r r r r", 10: ""}
     longer = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), least_words=4)
     assert {r.doc_id: r.text for r in longer.collect() if r.doc_id in (3, 4, 5, 10)} == {3: rows[2][1], 4: "other", 5: "z w\nx y", 10: ""}
 
 
+@pytest.mark.parametrize("least_words", [1, 5, 7])
+def test_repeated_runs_go_whatever_their_length(spark, least_words):
+    rng = random.Random(8)
+    lines = ["a", "b", "c d", "e f g", "h i j k l m"]
+    rows = [(i, [rng.choice(lines) for _ in range(rng.randrange(1, 12))]) for i in range(40)] + [(50, list("uvwxyz")), (51, list("uvwxyz"))]
+    seen, expected = set(), {}
+    for i, own in rows:
+        gone = set()
+        for start in range(len(own)):
+            for end in range(start + 1, len(own) + 1):
+                run = tuple(own[start:end])
+                if run in seen and len(" ".join(run).split()) >= least_words:
+                    gone |= set(range(start, end))
+            seen |= {tuple(own[start:end]) for end in range(start + 1, len(own) + 1)}
+        expected[i] = "\n".join(line for k, line in enumerate(own) if k not in gone)
+    docs = spark.createDataFrame([(i, "\n".join(own)) for i, own in rows], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_lines(docs, least_words=least_words).collect()} == expected
+
+
 def test_benchmark_items_are_found_by_exact_containment(spark, docs, texts):
     long_text = next(t for t in texts.values() if len(words(t)) == 4_000)
     w = words(long_text)
