@@ -83,25 +83,28 @@ def apportion(shards: DataFrame, seats: int, names: Sequence[str]) -> DataFrame:
 
 def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, mix_percent: int = MIX_PERCENT,
                 most_repeats: int = MOST_REPEATS, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS,
-                seed: int = SEED, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """(id, source, size, source_size, target, taken) for every row of ``docs``.
+                seed: int = SEED, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                row_col: str | None = None) -> DataFrame:
+    """(id, source, size, source_size, target, taken) for every row of ``docs``, and ``row_col`` if given.
 
     size counts words; taken is how many of them the mix takes, repeats included, and at
     most ``most_repeats`` times the size. Documents without words, or with a null text,
     take none. A null source is a source of its own. The result depends on ids, sizes and
-    the seed alone, so reruns agree; repeated rows count as separate documents. Other
-    columns of ``docs`` are ignored.
+    the seed alone, so reruns agree; where the id is null, the text stands in for it.
+    Repeated rows count as separate documents. Other columns of ``docs`` are ignored.
     """
     checkpoint_root(docs.sparkSession)
     size = word_count(F.col(text_col))
-    sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size")).checkpoint()
+    row = F.col(row_col) if row_col else F.lit(None)
+    sized = docs.select(F.col(id_col).alias("id"), F.when(F.col(id_col).isNull(), F.xxhash64(text_col)).alias("text_key"),
+                        F.col(source_col).alias("source"), size.alias("size"), row.alias("row")).checkpoint()
 
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, mix_percent, most_repeats)
     by_source = targets.select(F.col("source").alias("of"), "source_size", "target",
                                F.ceil(F.greatest(F.lit(1), F.col("source_size")) / shard_words).alias("n_shards"))
     placed = (sized.join(by_source, sized["source"].eqNullSafe(by_source["of"]))
-              .withColumn("shard", F.pmod(F.xxhash64("id", F.lit(seed)), "n_shards"))
-              .select("id", "source", "size", "source_size", "target", "shard"))
+              .withColumn("shard", F.pmod(F.xxhash64("id", "text_key", F.lit(seed)), "n_shards"))
+              .select("id", "text_key", "source", "size", "source_size", "target", "shard", "row"))
     shards = (placed.groupBy("source", "shard")
               .agg(F.sum("size").alias("shard_size"), F.first("source_size").alias("source_size"), F.first("target").alias("source_target"))
               .select("source", "shard", "shard_size",
@@ -112,14 +115,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, mix_percent:
         F.col("source").alias("of"), F.col("shard").alias("in_shard"), "shard_size",
         F.least(F.col("quota") * block_words, F.col("shard_size") * most_repeats).alias("quota_words"))
 
-    drawn = Window.partitionBy("source", "shard").orderBy(F.xxhash64("id", F.lit(seed + 1)), "id", "size")
+    drawn = Window.partitionBy("source", "shard").orderBy(F.xxhash64("id", "text_key", F.lit(seed + 1)), "id", "size")
     start = F.sum("size").over(drawn.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
     rounds = F.expr("quota_words div greatest(1, shard_size)")
     part = F.least(F.col("size"), F.greatest(F.lit(0), F.expr("quota_words % greatest(1, shard_size)") - F.col("start")))
     return (placed.withColumn("start", start)
             .join(quotas, placed["source"].eqNullSafe(quotas["of"]) & (F.col("shard") == F.col("in_shard")))
             .select(F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target",
-                    (rounds * F.col("size") + part).cast("long").alias("taken")))
+                    (rounds * F.col("size") + part).cast("long").alias("taken"), *([F.col("row").alias(row_col)] if row_col else [])))
 
 
 def repeat_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -127,7 +130,8 @@ def repeat_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") ->
 
     mixed_words is how many words from the copy's start belong to the mix: all of them, save for the last
     copy of a document on which a quota ends. Documents of which nothing is taken are left out. Columns
-    of ``docs`` with these two names are replaced.
+    of ``docs`` with these two names are replaced. ``id_col`` must tell all rows apart and never be null;
+    where ids don't, number the rows and pass that column here and as ``row_col`` of ``mix_sources``.
     """
     taken = mix.where("taken > 0").select(F.col(id_col).alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
     copies = F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int")))
