@@ -2,7 +2,9 @@
 
 A page is cut into blocks of text at block-level markup. Elements that hold page
 furniture by their tag, role or class (menus, footers, forms, adverts, comments) are
-left out with all they contain. The other blocks are classified twice:
+left out with all they contain. A class or id is a hint only, since wrappers of whole
+pages have names such as ``has-sidebar``: an element isn't left out for its name if it
+holds the ``main`` element or most of the running text. The other blocks are classified twice:
 
 1. Each block by itself. Many links make it furniture. Enough length and enough stop
    words make it running text. Anything else stays open, as short lines can be both.
@@ -56,10 +58,13 @@ FURNITURE_NAMES = frozenset(
     "cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notification popup promo "
     "promoted recommended related replies reply respond responses share sharing sidebar signup site-header social "
     "sponsor sponsored subscribe subscription toolbar widget".split())
+# Names of parts that can hold more running text than the article.
+COMMENT_NAMES = frozenset("comment comments disqus replies reply respond responses".split())
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol optgroup option p pre section select summary "
     "table tbody td tfoot th thead tr ul".split())
+PHRASE_TAGS = frozenset("a abbr b cite code em font i label mark q s small span strong sub sup time u".split())  # never hold an article
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # An element that ends without a closing tag where one of these begins.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
@@ -74,19 +79,30 @@ _ATTRIBUTE = re.compile(r"""([a-z-]+)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+
 _WORD = re.compile(r"\w+")
 
 
+@dataclass
+class Named:
+    """An element whose class or id looks like furniture."""
+    for_comments: bool
+    holds_main: bool = False
+    holds_article: bool = False
+
+
 @dataclass
 class Block:
     in_article: bool
+    named: tuple[Named, ...] = ()  # the elements around it that may be furniture by their name
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
     text: str = ""
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool | Named:
+    """Whether an element is furniture for sure, or a ``Named`` if only its name says so."""
     if tag in FURNITURE_TAGS or tag == "header" and not in_article:
         return True
     if not attributes.strip() or tag in ("html", "body", "main", "article") and "comment" not in attributes.lower():
         return False
+    names: set[str] = set()
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
         if name == "hidden" or name == "aria-hidden" and value == "true":
@@ -97,16 +113,36 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
             return True
         if name in ("class", "id"):
             for word in value.split():
-                if word in FURNITURE_NAMES or FURNITURE_NAMES.intersection(re.split(r"[-_]+", word)):
-                    return True
-    return False
+                names |= FURNITURE_NAMES.intersection([word, *re.split(r"[-_]+", word)])
+    if not names or tag in PHRASE_TAGS:
+        return bool(names)
+    return Named(not names.isdisjoint(COMMENT_NAMES))
+
+
+def _without_named_furniture(blocks: list[Block]) -> list[Block]:
+    """The blocks outside elements that are furniture by their name."""
+    if not any(b.named for b in blocks):
+        return blocks
+    running = [len(b.text) if _first_pass(b) else 0 for b in blocks]
+    if not any(running):
+        running = [len(b.text) - b.link_chars for b in blocks]
+    held: dict[int, int] = {}
+    for block, chars in zip(blocks, running):
+        for element in block.named:
+            held[id(element)] = held.get(id(element), 0) + chars
+
+    def is_kept(element: Named) -> bool:
+        return element.holds_main or 2 * held[id(element)] > sum(running) and (element.holds_article or not element.for_comments)
+
+    return [b for b in blocks if all(map(is_kept, b.named))]
 
 
 def cut_blocks(page: str) -> list[Block]:
     """Blocks of text outside furniture, in page order, decoded and with single spaces."""
     blocks = [Block(False)]
-    open_tags: list[tuple[str, bool, bool]] = []  # tag, inside furniture, inside an article
+    open_tags: list[tuple[str, bool, bool, tuple[Named, ...]]] = []  # tag, inside furniture, inside an article, named elements
     furniture = in_article = in_link = False
+    named: tuple[Named, ...] = ()
 
     def add(raw: str) -> None:
         if raw and not furniture:
@@ -132,20 +168,26 @@ def cut_blocks(page: str) -> list[Block]:
             depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
             if depth is not None:
                 del open_tags[depth:]
-        _, furniture, in_article = open_tags[-1] if open_tags else ("", False, False)
+        _, furniture, in_article, named = open_tags[-1] if open_tags else ("", False, False, ())
         if not closing and tag not in VOID_TAGS and not attributes.endswith("/"):
-            furniture_here = furniture or _is_furniture(tag, attributes, in_article)
-            if tag in BLOCK_TAGS or furniture_here != furniture:
+            found_here = furniture or _is_furniture(tag, attributes, in_article)
+            by_name = isinstance(found_here, Named)
+            if tag in ("article", "main") and not found_here:
+                for element in named:
+                    element.holds_main |= tag == "main"
+                    element.holds_article = True
+            if tag in BLOCK_TAGS or found_here != furniture:
                 in_article = in_article or tag in ("article", "main")
-                furniture = furniture_here
-                open_tags.append((tag, furniture, in_article))
-        if tag in BLOCK_TAGS:
-            in_link = in_link and not closing
-            blocks.append(Block(in_article))
+                furniture = found_here is True
+                named = (*named, found_here) if by_name else named
+                open_tags.append((tag, furniture, in_article, named))
+        if tag in BLOCK_TAGS or blocks[-1].named != named:
+            in_link = in_link and not (closing and tag in BLOCK_TAGS)
+            blocks.append(Block(in_article, named))
     add(page[at:])
     for block in blocks:
         block.text = " ".join(html.unescape("".join(block.parts)).split())
-    return [b for b in blocks if b.text]
+    return _without_named_furniture([b for b in blocks if b.text])
 
 
 def _first_pass(block: Block) -> bool | None:

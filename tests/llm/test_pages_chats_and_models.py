@@ -59,6 +59,17 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert {r.page_id: r.n_chars for r in extract_main_text(rows).collect()} == {1: len(text), 2: 0, 3: 0, 4: 399_999}
 
 
+@pytest.mark.parametrize("wrapper", ['class="has-sidebar"', 'class="content-with-sidebar"', 'id="ad-free"', 'class="comments-open"'])
+def test_a_wrapper_named_like_furniture_keeps_its_article(wrapper):
+    text = "This is the text of the page and it is long enough to be seen as such. " * 3  # made up for the test
+    extra = '<div class="sidebar"><p>Also read</p></div><div class="comments"><p>' + "I like it and so do the others who were here. " * 9 + "</p></div>"
+    for tag in ("article", "main"):
+        assert main_text(f"<body><div {wrapper}><{tag}><p>{text}</p></{tag}></div><p>Imprint</p></body>") == text.strip()
+    assert main_text(f"<main><div class='content-with-sidebar'><p>{text}</p><div class='share'>Tweet</div></div></main>") == text.strip()
+    assert main_text(f"<main><p>{text}</p>{extra}</main>") == text.strip()
+    assert main_text(f"<p>{text}<span class='ad'>Buy</span>{text}</p>") == (text * 2).strip()
+
+
 def test_conversations_survive_the_round_trip(spark):
     """The texts are made up to look like control strings and escapes."""
     pieces = ["<s>", "</s>", "<\\s>", "<\\/s>", "\\", "\\\\", "<\\n>", "\n", "<", "s>", "/s>", "a", "é😀", "[INST]"]
