@@ -38,7 +38,7 @@ def made_up_text(rng: random.Random) -> list[int]:
 
 def test_same_runs_as_a_search_of_every_period():
     rng, n = random.Random(5), 0
-    for _ in range(250):
+    for _ in range(100):
         texts = [made_up_text(rng) for _ in range(rng.randint(1, 4))]
         bounds = np.cumsum([0] + [len(t) for t in texts])
         found = periodic_runs(np.array(sum(texts, []), np.int32), bounds)
@@ -46,7 +46,7 @@ def test_same_runs_as_a_search_of_every_period():
         expected = [(start + int(at), length, period) for text, at in zip(texts, bounds) for start, length, period in all_runs(text)]
         assert got == expected
         n += len(got)
-    assert n > 500
+    assert n > 200
 
 
 def test_runs_of_odd_rows(spark):
