@@ -5,8 +5,8 @@ A phrase has two to four words and doesn't cross punctuation or line ends; langu
 1. Words are counted. A frequent phrase has frequent words only.
 2. The corpus is dealt into shards, and each is mined completely: a phrase that is frequent in
    the corpus reaches the support, divided by the number of shards, in at least one of them. So no
-   frequent phrase is missing from the union of what is frequent somewhere. Shards are counted
-   by many tasks, so they may grow with the corpus.
+   frequent phrase is missing from the union of what is frequent somewhere. Pairs of words come
+   first, as longer phrases consist of frequent pairs. Shards are counted by many tasks, so they may grow with the corpus.
 3. All candidates of the union are counted in the whole corpus, by their words.
 
 Between the steps, tasks know frequent words and candidates by a bit field of fixed size.
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ridgeline.llm.hashing import bounded, hash_distinct, joined
 from ridgeline.session import checkpoint_root, read_table
 
-MOST_WORDS = 4
+ALL_LENGTHS = range(2, 5)
 LEAST_COUNT = 30
 SHARDS = 10
 COVERED_PERCENT = 80  # a phrase goes if this part of its occurrences lie in one longer phrase
@@ -67,8 +67,9 @@ def _words(language: str, texts: pa.Array) -> Words:
     new_text[offsets - offsets[0]] = True
     in_word = kinds == _WORD
     starts = np.flatnonzero(in_word & (new_text[:-1] | ~np.append(False, in_word[:-1])))
-    piece = np.cumsum(new_text[:-1] | (kinds == _BREAK), dtype=np.int32)[starts]
-    bounds = np.append(np.cumsum(in_word, dtype=np.int64)[starts] - 1, np.count_nonzero(in_word))
+    stops = np.flatnonzero(in_word & (new_text[1:] | ~np.append(in_word[1:], False))) + 1
+    piece = np.searchsorted(np.flatnonzero(new_text[:-1] | (kinds == _BREAK)), starts, "right")
+    bounds = np.append(0, np.cumsum(stops - starts))
     words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(_LOWER[data[in_word]]))
     coded = words.dictionary_encode()
     return Words(language, coded.dictionary, coded.indices.to_numpy(), piece)
@@ -94,20 +95,25 @@ def _in_field(field: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (field[slots] >> (hashes & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _phrases(words: Words, frequent: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(length, starts, hashes) of all phrases of frequent words, by length."""
+def _phrases(words: Words, frequent: np.ndarray, pairs: np.ndarray | None, lengths: range) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(length, starts, hashes) of the phrases whose words, and whose ``pairs`` of words if given, are all frequent."""
     hashes = words.hashes()
-    is_frequent = _in_field(frequent, hashes)[words.number]
-    each = hashes[words.number]
-    starts = np.flatnonzero(is_frequent)
-    so_far = each[starts]
-    for length in range(2, MOST_WORDS + 1):
-        last = starts + length - 1
-        inside = last < len(each)
-        inside[inside] = is_frequent[last[inside]] & (words.piece[last[inside]] == words.piece[starts[inside]])
-        starts = starts[inside]
-        so_far = joined(so_far[inside], each[starts + length - 1])
-        yield length, starts, so_far
+    is_frequent, each = _in_field(frequent, hashes)[words.number], hashes[words.number]
+    linked = is_frequent[:-1] & is_frequent[1:] & (words.piece[:-1] == words.piece[1:])
+    starts = np.flatnonzero(linked)
+    so_far = joined(each[starts], each[starts + 1])
+    if pairs is not None:
+        known = _in_field(pairs, so_far)
+        linked[starts[~known]] = False
+        starts, so_far = starts[known], so_far[known]
+    for length in range(2, lengths.stop):
+        if length > 2:
+            last = np.minimum(starts + length - 2, len(linked) - 1)
+            longer = linked[last] & (last == starts + length - 2)
+            starts = starts[longer]
+            so_far = joined(so_far[longer], each[starts + length - 1])
+        if length in lengths:
+            yield length, starts, so_far
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -123,17 +129,17 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "phrase", "hash").agg(F.sum("n").alias("n"))
 
 
-def _candidates(docs: DataFrame, frequent: Broadcast, least_count: int, shards: int) -> DataFrame:
-    """(hash) of the phrases that are frequent in at least one shard."""
+def _candidates(docs: DataFrame, frequent: Broadcast, pairs: Broadcast | None, lengths: range, least_count: int, shards: int) -> Broadcast:
+    """The phrases of these lengths that are frequent in at least one shard."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % shards
         for words in _by_language(batches):
-            found = np.concatenate([hashes for _, _, hashes in _phrases(words, frequent.value)])
-            hashes, n = np.unique(found.view(np.int64), return_counts=True)
-            yield pa.record_batch([pa.array(np.full(len(n), shard, np.int32)), pa.array(hashes), pa.array(n)], ["shard", "hash", "n"])
+            for _, _, found in _phrases(words, frequent.value, pairs and pairs.value, lengths):
+                hashes, n = np.unique(found.view(np.int64), return_counts=True)
+                yield pa.record_batch([pa.array(np.full(len(n), shard, np.int32)), pa.array(hashes), pa.array(n)], ["shard", "hash", "n"])
 
     mined = docs.mapInArrow(run, "shard int, hash bigint, n bigint").groupBy("shard", "hash").agg(F.sum("n").alias("n"))
-    return mined.where(F.col("n") * shards >= least_count).select("hash")
+    return _bit_field(mined.where(F.col("n") * shards >= least_count))
 
 
 def _distinct_phrases(words: Words, length: int, starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -146,12 +152,12 @@ def _distinct_phrases(words: Words, length: int, starts: np.ndarray) -> tuple[pa
     return pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())).cast(pa.string()), n
 
 
-def _phrase_counts(docs: DataFrame, frequent: Broadcast, candidates: Broadcast) -> DataFrame:
+def _phrase_counts(docs: DataFrame, frequent: Broadcast, pairs: Broadcast, longer: Broadcast) -> DataFrame:
     """(lang, phrase, n) of all candidates in the whole corpus."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _by_language(batches):
-            for length, starts, hashes in _phrases(words, frequent.value):
-                starts = starts[_in_field(candidates.value, hashes)]
+            for length, starts, hashes in _phrases(words, frequent.value, pairs.value, ALL_LENGTHS):
+                starts = starts if length == 2 else starts[_in_field(longer.value, hashes)]
                 if len(starts):
                     phrases, n = _distinct_phrases(words, length, starts)
                     yield pa.record_batch([pa.array([words.language] * len(n), pa.string()), phrases, pa.array(n)], ["lang", "phrase", "n"])
@@ -204,8 +210,9 @@ def find_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
     words = _word_counts(texts).checkpoint()
     frequent_words = words.where(F.col("n") >= least_count)
     frequent = _bit_field(frequent_words)
-    candidates = _bit_field(_candidates(texts, frequent, least_count, shards))
-    phrases = _phrase_counts(texts, frequent, candidates).where(F.col("n") >= least_count).checkpoint()
+    pairs = _candidates(texts, frequent, None, ALL_LENGTHS[:1], least_count, shards)
+    longer = _candidates(texts, frequent, pairs, ALL_LENGTHS[1:], least_count, shards)
+    phrases = _phrase_counts(texts, frequent, pairs, longer).where(F.col("n") >= least_count).checkpoint()
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     scored = score_phrases(phrases, frequent_words.drop("hash"))
     return scored.join(covered_phrases(phrases), ["lang", "phrase"], "left_anti").join(totals, "lang").select(
