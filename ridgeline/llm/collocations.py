@@ -31,13 +31,14 @@ from ridgeline.session import checkpoint_root, read_table
 
 ALL_LENGTHS = range(2, 5)
 LEAST_COUNT = 30
-SHARDS = 10
+SHARDS = 4  # fewer shards let through fewer phrases that are frequent in one of them only
 COVERED_PERCENT = 80  # a phrase goes if this part of its occurrences lie in one longer phrase
 PHRASES_PER_LANGUAGE = 2000
 NO_LANGUAGE = "und"
 SCORE_UNIT = 2_000_000
 TEXT_BYTES = 1 << 24
 FIELD_WORDS = 1 << 21  # of 64 bits: 16 MB
+MINED_BITS = 40  # of a phrase's hash; phrases that share them are only let through together
 
 _GAP, _WORD, _BREAK = 0, 1, 2
 _KINDS = np.full(256, _WORD, np.uint8)
@@ -117,29 +118,37 @@ def _phrases(words: Words, frequent: np.ndarray, pairs: np.ndarray | None, lengt
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
-    """(lang, phrase, hash, n) of all single words."""
+    """(lang, phrase, n) of all single words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _by_language(batches):
             n = len(words.distinct)
             yield pa.record_batch([pa.array([words.language] * n, pa.string()), words.distinct.cast(pa.string()),
-                                   pa.array(words.hashes().view(np.int64)), pa.array(np.bincount(words.number, minlength=n))],
-                                  ["lang", "phrase", "hash", "n"])
+                                   pa.array(np.bincount(words.number, minlength=n))], ["lang", "phrase", "n"])
 
-    counted = docs.mapInArrow(run, "lang string, phrase string, hash bigint, n bigint")
-    return counted.groupBy("lang", "phrase", "hash").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(run, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+
+
+def _word_field(words: DataFrame) -> Broadcast:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            languages = hash_distinct(batch.column("lang"))
+            yield pa.record_batch([pa.array(joined(hash_distinct(batch.column("phrase")), languages).view(np.int64))], ["hash"])
+
+    return _bit_field(words.select("lang", "phrase").mapInArrow(run, "hash bigint"))
 
 
 def _candidates(docs: DataFrame, frequent: Broadcast, pairs: Broadcast | None, lengths: range, least_count: int, shards: int) -> Broadcast:
     """The phrases of these lengths that are frequent in at least one shard."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId() % shards
+        shard = np.uint64(TaskContext.get().partitionId() % shards)
         for words in _by_language(batches):
             for _, _, found in _phrases(words, frequent.value, pairs and pairs.value, lengths):
-                hashes, n = np.unique(found.view(np.int64), return_counts=True)
-                yield pa.record_batch([pa.array(np.full(len(n), shard, np.int32)), pa.array(hashes), pa.array(n)], ["shard", "hash", "n"])
+                in_shard = (found & np.uint64((1 << MINED_BITS) - 1)) * np.uint64(shards) + shard
+                keys, n = np.unique(in_shard.view(np.int64), return_counts=True)
+                yield pa.record_batch([pa.array(keys), pa.array(n)], ["hash_and_shard", "n"])
 
-    mined = docs.mapInArrow(run, "shard int, hash bigint, n bigint").groupBy("shard", "hash").agg(F.sum("n").alias("n"))
-    return _bit_field(mined.where(F.col("n") * shards >= least_count))
+    mined = docs.mapInArrow(run, "hash_and_shard bigint, n bigint").groupBy("hash_and_shard").agg(F.sum("n").alias("n"))
+    return _bit_field(mined.where(F.col("n") * shards >= least_count).select(F.expr(f"hash_and_shard div {shards}").alias("hash")))
 
 
 def _distinct_phrases(words: Words, length: int, starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -209,12 +218,12 @@ def find_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     words = _word_counts(texts).checkpoint()
     frequent_words = words.where(F.col("n") >= least_count)
-    frequent = _bit_field(frequent_words)
+    frequent = _word_field(frequent_words)
     pairs = _candidates(texts, frequent, None, ALL_LENGTHS[:1], least_count, shards)
     longer = _candidates(texts, frequent, pairs, ALL_LENGTHS[1:], least_count, shards)
     phrases = _phrase_counts(texts, frequent, pairs, longer).where(F.col("n") >= least_count).checkpoint()
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    scored = score_phrases(phrases, frequent_words.drop("hash"))
+    scored = score_phrases(phrases, frequent_words)
     return scored.join(covered_phrases(phrases), ["lang", "phrase"], "left_anti").join(totals, "lang").select(
         "lang", "phrase", "a", "l", "r", "n", "score")
 
