@@ -31,7 +31,7 @@ from ridgeline.session import checkpoint_root, read_table
 
 ALL_LENGTHS = range(2, 5)
 LEAST_COUNT = 30
-SHARDS = 4  # fewer shards let through fewer phrases that are frequent in one of them only
+SHARDS = 2  # fewer shards let through fewer phrases that are frequent in one of them only
 COVERED_PERCENT = 80  # a phrase goes if this part of its occurrences lie in one longer phrase
 PHRASES_PER_LANGUAGE = 2000
 NO_LANGUAGE = "und"
