@@ -152,3 +152,24 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_key = versions.groupBy(key).agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
     return per_key.where(F.col("n_rows") > 1).select(key, F.col("n_rows").cast("long"), "n_versions")
+
+
+def near_pairs(feed: DataFrame, parcels: DataFrame, most_edits: int = 3, feed_payload: Sequence[str] = (),
+               parcel_payload: Sequence[str] = ()) -> DataFrame:
+    """(feed row, parcel) pairs in one five-digit ZIP and at one house number whose streets differ slightly.
+
+    ``distance`` counts the characters to insert, delete or replace after the house number, at most
+    ``most_edits``. Only addresses that share ZIP and house number, leading zeros aside, are compared, and
+    of these only ones of similar length.
+    """
+    def side(keyed: DataFrame, prefix: str, payload: Sequence[str]) -> DataFrame:
+        street = F.substring_index("k_full", " ", 1)
+        rest = F.substr("k_full", F.length(street) + 2)
+        return keyed.select(F.substring("k_zip", 1, 5).alias("_zip5"), strip_leading_zeros(street).alias("_number"),
+                            rest.alias(f"{prefix}_rest"), F.col("k_full").alias(f"{prefix}_full"), F.col("k_zip").alias(f"{prefix}_zip"),
+                            *[F.col(c).alias(f"{prefix}_{c}") for c in payload])
+
+    pairs = side(feed, "f", feed_payload).join(side(parcels, "p", parcel_payload), ["_zip5", "_number"])
+    similar = pairs.where(F.abs(F.length("f_rest") - F.length("p_rest")) <= most_edits)
+    distance = F.levenshtein("f_rest", "p_rest", most_edits)
+    return similar.withColumn("distance", distance).where("distance >= 0").drop("_zip5", "_number", "f_rest", "p_rest")

@@ -12,7 +12,7 @@ import logging
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.functions.address import (
@@ -32,6 +32,7 @@ from ridgeline.operators.linkage import (
     feed_keys,
     keep_linkable,
     match_pairs,
+    near_pairs,
     parcel_keys,
     repeated_keys,
 )
@@ -140,6 +141,12 @@ def enrich_rows(spark: SparkSession, data: str, address_only: bool = False,
     return out
 
 
+def _linked_once(spark: SparkSession, parts) -> list[tuple[str, DataFrame, list[str]]]:
+    """The same parts, with the rows written to the shared folder: exports and results then read them from there."""
+    checkpoint_root(spark)
+    return [(feed, rows.checkpoint(), feed_columns) for feed, rows, feed_columns in parts]
+
+
 def _enrich_result(parts, with_document: bool) -> DataFrame:
     cols = [F.col("k_full").alias("full"), F.col("k_alt").alias("alt"), F.col("k_no_suite").alias("no_suite"),
             F.col("k_zip").alias("zip"), F.col("p_apn").alias("apn"), F.col("p_full").alias("parcel_full"),
@@ -168,6 +175,7 @@ def enrich_feeds_with_parcels(spark: SparkSession, data: str, out_dir: str | Non
     parcel_columns = read_table(spark, data, "parcels").columns
     parts = enrich_rows(spark, data, parcel_payload=parcel_columns if export else ("apn",))
     if export:
+        parts = _linked_once(spark, parts)
         _export_enriched(spark, parts, parcel_columns, _out(spark, out_dir, "enrich_feeds_with_parcels"))
     return _enrich_result(parts, with_document=True)
 
@@ -179,6 +187,7 @@ def enrich_feed_addresses_with_parcels(spark: SparkSession, data: str, out_dir:
     parts = enrich_rows(spark, data, address_only=True,
                         parcel_payload=parcel_columns if export else ("apn",))
     if export:
+        parts = _linked_once(spark, parts)
         _export_enriched(spark, parts, parcel_columns, _out(spark, out_dir, "enrich_feed_addresses_with_parcels"))
     return _enrich_result(parts, with_document=False)
 
@@ -202,6 +211,71 @@ def match_rate_by_zip(spark: SparkSession, data: str) -> DataFrame:
     return per_zip.withColumn("match_rate", (F.col("n_matched") / F.col("n_records")).cast("double"))
 
 
+def near_miss_parcels(spark: SparkSession, data: str) -> DataFrame:
+    """Feed records without a parcel, with the parcels whose address differs by at most three characters.
+
+    Shows which addresses the exact rules lose, for review and to improve the address cleaning.
+    """
+    checkpoint_root(spark)
+    suffixes = street_type_lookup(read_table(spark, data, "street_suffixes"))
+    parcels = _kept_parcels(read_table(spark, data, "parcels"), suffixes).select("k_full", "k_raw", "k_zip", "apn").checkpoint()
+    found = []
+    for feed, df in _feeds(spark, data):
+        kept = keep_linkable(feed_keys(df, suffixes), df.columns)
+        kept = kept.select("k_full", "k_alt", "k_no_suite", "k_zip", "document_number").checkpoint()
+        alone = _unmatched(kept, match_pairs(kept, parcels, FIVE_RULES))
+        found.append(near_pairs(alone, parcels, feed_payload=["document_number"], parcel_payload=["apn"]).select(
+            F.lit(feed).alias("feed"), F.col("f_document_number").alias("document_number"), F.col("f_full").alias("full"),
+            F.col("f_zip").alias("zip"), F.col("p_apn").alias("apn"), F.col("p_full").alias("parcel_full"),
+            F.col("p_zip").alias("parcel_zip"), "distance"))
+    return _union(found)
+
+
+# --- parcel histories ---------------------------------------------------------------
+
+# Date and amount of an event, per feed.
+EVENT_COLUMNS = {"sale": ("sale_date", "sale_price"), "refi": ("loan_date", "loan_amount")}
+
+
+def parcel_events(spark: SparkSession, data: str) -> DataFrame:
+    """(zip, parcel_full, apn, feed, document_number, event_date, amount) of every dated document and parcel it matches.
+
+    Of a document that was delivered several times, the greatest row counts. A document that
+    matches several parcels is an event of each.
+    """
+    checkpoint_root(spark)
+    suffixes = street_type_lookup(read_table(spark, data, "street_suffixes"))
+    parcels = _kept_parcels(read_table(spark, data, "parcels"), suffixes).select("k_full", "k_raw", "k_zip", "apn").checkpoint()
+    events = []
+    for feed, df in _feeds(spark, data):
+        date, amount = EVENT_COLUMNS[feed]
+        documents = feed_keys(keep_first(df, ["document_number"], last=True), suffixes)
+        dated = documents.where((F.col("k_full") != "") & (F.col("k_zip") != "") & F.col(date).isNotNull()).select(
+            "k_full", "k_alt", "k_no_suite", "k_zip", "document_number", F.col(date).alias("event_date"), F.col(amount).alias("amount")).checkpoint()
+        pairs = match_pairs(dated, parcels, FIVE_RULES, feed_payload=["document_number", "event_date", "amount"], parcel_payload=["apn"])
+        events.append(pairs.select(F.col("k_zip").alias("zip"), F.col("p_full").alias("parcel_full"), F.col("p_apn").alias("apn"),
+                                   F.lit(feed).alias("feed"), "document_number", "event_date", "amount"))
+    return _union(events)
+
+
+def number_events(events: DataFrame) -> DataFrame:
+    """Add event_no, which counts a parcel's events by date, and last_sale_price, the amount of its latest sale before the event.
+
+    On one date sales come before refinances, then documents go by number. Sales without an amount don't count as a price.
+    """
+    in_order = Window.partitionBy("zip", "parcel_full").orderBy("event_date", F.desc("feed"), "document_number")
+    price = F.when((F.col("feed") == "sale") & (F.col("amount") > 0), F.col("amount"))
+    return events.withColumns({
+        "event_no": F.row_number().over(in_order),
+        "last_sale_price": F.last(price, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))})
+
+
+def property_history(spark: SparkSession, data: str) -> DataFrame:
+    """Each parcel's sales and refinances in order, with the price it last sold for before each."""
+    return number_events(parcel_events(spark, data)).select(
+        "zip", "parcel_full", "event_no", "apn", "feed", "document_number", "event_date", "amount", "last_sale_price")
+
+
 # --- three-rule reconciliation ------------------------------------------------------
 
 def _reconcile_parts(spark: SparkSession, data: str, with_ids: bool = False):
@@ -253,7 +327,8 @@ def reconcile_feeds_to_parcels(spark: SparkSession, data: str, out_dir: str | No
         pairs = pairs.checkpoint()
         if export:
             write_single_csv(_pairs_result(feed, pairs), os.path.join(out, "matched", feed))
-            unmatched = _unmatched(kept, pairs).select(*[c for c in feed_in.columns])
+            n_unmatched = Observation()
+            unmatched = _unmatched(kept, pairs).select(*feed_in.columns).observe(n_unmatched, F.count(F.lit(1)).alias("n"))
             write_single_csv(unmatched, os.path.join(out, "unmatched", feed))
             ids = pairs.select(F.col("row_id").alias("_fid"), F.col("p_row_id").alias("_pid"))
             full = (ids.join(feed_in.select(*[F.col(c).alias(f"{c}_{feed}") for c in feed_in.columns]),
@@ -262,8 +337,7 @@ def reconcile_feeds_to_parcels(spark: SparkSession, data: str, out_dir: str | No
                           F.col("_pid") == F.col("row_id_parcel"))
                     .drop("_fid", "_pid"))
             write_single_csv(full, os.path.join(out, "full", feed))
-            log.info("feed %s: %d matched pairs, %d unmatched records", feed, pairs.count(),
-                     _unmatched(kept, pairs).count())
+            log.info("feed %s: %d matched pairs, %d unmatched records", feed, pairs.count(), n_unmatched.get["n"])
         results.append(_pairs_result(feed, pairs))
     return _union(results)
 
@@ -282,6 +356,35 @@ def unmatched_feed_records(spark: SparkSession, data: str, out_dir: str | None =
     return _union(results)
 
 
+DROPPED = ("no_key", "duplicate", "no_street")
+
+
+def feed_record_outcomes(spark: SparkSession, data: str, out_dir: str | None = None, export: bool = True) -> DataFrame:
+    """What the reconciliation does with each delivered row: match it, leave it unmatched, or drop it and why.
+
+    no_key: no address or ZIP; duplicate: another row of the same address is kept; no_street: nothing left
+    without the suite. Dropped rows are exported with all their columns and the outcome.
+    """
+    checkpoint_root(spark)
+    out = _out(spark, out_dir, "feed_record_outcomes") if export else None
+    suffixes = street_type_lookup(read_table(spark, data, "street_suffixes"))
+    parcels = _kept_parcels(read_table(spark, data, "parcels"), suffixes).select("k_full", "k_raw", "k_zip").checkpoint()
+    results = []
+    for feed, df in _feeds(spark, data):
+        keyed = feed_keys(add_file_row_id(df), suffixes, strip_zeros=False)
+        kept = keep_linkable(keyed, df.columns).select("row_id", "k_full", "k_no_suite", "k_zip").checkpoint()
+        has_street = F.col("k_no_suite") != ""
+        matched = match_pairs(kept.where(has_street), parcels, THREE_RULES, feed_payload=["row_id"]).select("row_id", F.lit("matched").alias("matched")).distinct()
+        fate = F.when(~has_street, "no_street").otherwise(F.coalesce("matched", F.lit("unmatched")))
+        fates = kept.join(matched, "row_id", "left").select("row_id", fate.alias("fate"))
+        outcome = F.when((F.col("k_full") == "") | (F.col("k_zip") == ""), "no_key").otherwise(F.coalesce("fate", F.lit("duplicate")))
+        rows = keyed.join(fates, "row_id", "left").select(*df.columns, outcome.alias("outcome")).checkpoint()
+        if export:
+            write_csv(rows.where(F.col("outcome").isin(*DROPPED)), os.path.join(out, feed))
+        results.append(rows.select(F.lit(feed).alias("feed"), "document_number", "outcome"))
+    return _union(results)
+
+
 def feed_match_counts(spark: SparkSession, data: str) -> DataFrame:
     """Matched pairs and unmatched rows per feed (four rows)."""
     parts = []
