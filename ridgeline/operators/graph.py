@@ -132,3 +132,77 @@ def hop_distances(edges: DataFrame, vertices: DataFrame, source: int, max_depth:
     levels = bfs_levels(edges, source, max_depth)
     joined = vertices.join(levels, "id", "left")
     return joined.select("id", "name", F.col("distance").cast("int").alias("distance"))
+
+
+DAMPING = 0.85
+
+
+def _transitions(edges: DataFrame) -> DataFrame:
+    """(src, dst, weight): the part of its rank that ``src`` passes to ``dst``; parallel edges count each."""
+    parallel = edges.where("src is not null and dst is not null").groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    leaving = parallel.groupBy("src").agg(F.sum("n").alias("total"))
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    weighted = parallel.join(leaving, "src").select("src", "dst", (DAMPING * F.col("n") / F.col("total")).alias("weight"))
+    return weighted.repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def pagerank(edges: DataFrame, vertices: DataFrame, tolerance: float = 1e-3) -> DataFrame:
+    """(id, name, rank): the solution of rank(v) = 0.15 + 0.85 · Σ rank(u) / out(u) over all edges u→v.
+
+    Every rank is within ``tolerance`` of the exact one, relative to it. The exact rank is the sum of what
+    arrives over paths of 0, 1, 2, ... edges; a round adds one term. If a term is between m and M times the
+    term two rounds before at every vertex, so is each later one, since all weights are positive. So the
+    missing terms add up to between m / (1 - m) and M / (1 - M) times the last two. Once these bounds are close
+    enough everywhere, their mean is added and the search ends, after a few rounds in well-connected graphs. In
+    any case the sum of a term over all vertices falls by 0.85 a round, until what is missing can't matter.
+    """
+    checkpoint_root(edges.sparkSession)
+    graph = _transitions(edges)
+    start, none = F.lit(1 - DAMPING), F.lit(0.0)
+    state = vertices.select("id", start.alias("rank"), start.alias("term"), none.alias("before")).checkpoint()
+    try:
+        while True:
+            arrived = state.join(graph, state["id"] == graph["src"]).groupBy("dst").agg(F.sum(F.col("term") * F.col("weight")).alias("next"))
+            terms = state.join(arrived, state["id"] == arrived["dst"], "left").withColumn("next", F.coalesce("next", none))
+            growth = F.coalesce(F.try_divide("next", "before"), F.when(F.col("next") > 0, float("inf")))
+            state = terms.select("id", (F.col("rank") + F.col("next")).alias("rank"), F.col("next").alias("term"),
+                                 F.col("term").alias("before"), growth.alias("growth")).checkpoint()
+            last_two = F.col("term") + F.col("before")
+            least, most, share, total = state.agg(F.min("growth"), F.max("growth"), F.max(last_two / F.col("rank")), F.sum("term")).first()
+            if not total or total * DAMPING / (1 - DAMPING) ** 2 <= tolerance:
+                missing = none
+                break
+            if most < 1:
+                low, high = least / (1 - least), most / (1 - most)
+                if (high - low) / 2 * share <= tolerance:
+                    missing = last_two * (low + high) / 2
+                    break
+        return vertices.join(state, "id").select("id", "name", (F.col("rank") + missing).alias("rank"))
+    finally:
+        graph.unpersist()
+
+
+def triangles(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """(id, name, neighbors, triangles, clustering) of every vertex of the graph without directions, loops and repeats.
+
+    clustering is the share of a vertex's pairs of neighbours that are neighbours themselves; null below two.
+    Each link points from the end with fewer neighbours to the other. So even in a graph of n links
+    with large hubs, none has more than √(2n) links to follow, and a triangle is found once.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = edges.where("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    sizes = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("neighbors")).checkpoint()
+    size_a, size_b = (sizes.select(F.col("id").alias(end), F.struct("neighbors", "id").alias(f"size_{end}")) for end in "ab")
+    up = F.col("size_a") < F.col("size_b")
+    directed = links.join(size_a, "a").join(size_b, "b").select(
+        F.when(up, F.col("a")).otherwise(F.col("b")).alias("low"), F.when(up, F.col("b")).otherwise(F.col("a")).alias("high"),
+        F.greatest("size_a", "size_b").alias("size")).checkpoint()
+    first = directed.select("low", F.col("high").alias("middle"), F.col("size").alias("middle_size"))
+    second = directed.select("low", "high", "size")
+    paths = first.join(second, "low").where(F.col("middle_size") < F.col("size")).select("low", "middle", "high")
+    closed = paths.join(directed.select(F.col("low").alias("middle"), "high"), ["middle", "high"])
+    counts = closed.select(F.explode(F.array("low", "middle", "high")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("triangles"))
+    joined = vertices.join(sizes, "id", "left").join(counts, "id", "left").select(
+        "id", "name", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("neighbors", "triangles")])
+    pairs = F.col("neighbors") * (F.col("neighbors") - 1) / 2
+    return joined.withColumn("clustering", F.when(F.col("neighbors") > 1, F.col("triangles") / pairs))

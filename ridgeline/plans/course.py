@@ -265,3 +265,13 @@ def degrees_of_separation(spark: SparkSession, data: str, source: int = 1000, ta
 def hop_distances(spark: SparkSession, data: str, source: int = 1000, max_depth: int = 10) -> DataFrame:
     """Hop distance from one character to every vertex."""
     return graph.hop_distances(hero_graph_edges(spark, data), hero_graph_vertices(spark, data), source, max_depth)
+
+
+def hero_pagerank(spark: SparkSession, data: str) -> DataFrame:
+    """Characters by PageRank: links from well-connected characters count for more."""
+    return graph.pagerank(hero_graph_edges(spark, data), hero_graph_vertices(spark, data))
+
+
+def hero_triangles(spark: SparkSession, data: str) -> DataFrame:
+    """How many of each character's neighbours know each other."""
+    return graph.triangles(hero_graph_edges(spark, data), hero_graph_vertices(spark, data))
