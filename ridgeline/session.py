@@ -66,6 +66,12 @@ def shared_folder(spark: SparkSession, *parts: str, unique: bool = True) -> str:
     return os.path.join(root, *leaf)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller wrote in this run, wherever Spark can write."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def export_folder(spark: SparkSession, job: str) -> str:
     """The fixed folder of a job's exports, in the session's warehouse."""
     return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "exports", job)
