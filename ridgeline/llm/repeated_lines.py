@@ -9,7 +9,7 @@ Lengths between two powers of two follow from two overlapping ranks. Suffixes th
 alone in their rank repeat nothing and leave the search.
 
 The first occurrence of a run stays, in order of document id and line; the lines of all
-later ones go. A run counts if it has enough words in all, so its length in lines must
+later ones go, if they don't overlap it. A run counts if it has enough words in all, so its length in lines must
 not matter. As every line has a word, it is enough to look at runs of as many lines as
 words are asked for: those inside a longer run overlap and cover it from end to end.
 For the same reason, a run is passed over if it has enough words without its first
@@ -36,13 +36,18 @@ def _lines(docs: DataFrame) -> DataFrame:
             .withColumn("words", F.array("n_words")))
 
 
-def _ranked(suffixes: DataFrame, keys: list[str]) -> DataFrame:
-    """Suffixes that share ``keys`` with another, with their common rank and whether an earlier one has it."""
+def _ranked(suffixes: DataFrame, keys: list[str], n_lines: Column) -> DataFrame:
+    """Suffixes that share their first ``n_lines`` lines, known by ``keys``, with another.
+
+    They get their common rank, and later says whether the first one with it ends before they start.
+    """
     intervals = (suffixes.groupBy(*keys).agg(F.count("*").alias("n_equal"), F.min(F.struct("id", "at")).alias("first"))
                  .where("n_equal > 1").orderBy(*keys).select(*keys, "first", F.monotonically_increasing_id().alias("rank"))
                  .checkpoint())
     others = [c for c in suffixes.columns if c not in ("key", "next_key", "check")]
-    return suffixes.join(intervals, keys).select(*others, "rank", (F.struct("id", "at") > F.col("first")).alias("later")).checkpoint()
+    apart = (F.col("id") != F.col("first.id")) | (F.col("at") >= F.col("first.at") + n_lines)
+    later = (F.struct("id", "at") > F.col("first")) & apart
+    return suffixes.join(intervals, keys).select(*others, "rank", later.alias("later")).checkpoint()
 
 
 def _longer(suffixes: DataFrame, length: int, least_words: int) -> DataFrame:
@@ -62,12 +67,12 @@ def _longer(suffixes: DataFrame, length: int, least_words: int) -> DataFrame:
 
 def later_copies(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """(id, line_no) of (id, text) for all lines in later copies of a repeated run."""
-    suffixes = _ranked(_lines(docs).dropDuplicates(["id", "at"]), ["key", "check"])
+    suffixes = _ranked(_lines(docs).dropDuplicates(["id", "at"]), ["key", "check"], F.lit(1))
     single = suffixes.select("id", "at", "line_no")
     counted = F.col("later") & (F.col("n_words") >= least_words)
     length, runs = 1, suffixes.where(counted).select("id", "at", F.lit(1).alias("n"))
     while length < least_words and not suffixes.where(F.col("n_words") < least_words).isEmpty():
-        found = _ranked(_longer(suffixes, length, least_words), ["n", "key", "next_key"])
+        found = _ranked(_longer(suffixes, length, least_words), ["n", "key", "next_key"], F.col("n"))
         runs = runs.union(found.where(counted).select("id", "at", "n"))
         length *= 2
         suffixes = found.where(F.col("n") == length)

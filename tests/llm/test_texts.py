@@ -106,20 +106,26 @@ def test_lines_of_later_copies_go(spark):
     assert {r.doc_id: r.text for r in longer.collect() if r.doc_id in (3, 4, 5, 10)} == {3: rows[2][1], 4: "other", 5: "z w\nx y", 10: ""}
 
 
+def test_a_run_is_no_copy_of_itself(spark):
+    rows = [(1, "\n".join("000000")), (2, "\n".join("1" * 12)), (3, "total\n" + "\n".join("2" * 9))]
+    found = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "\n".join("1" * 5), 3: rows[2][1]}
+
+
 @pytest.mark.parametrize("least_words", [1, 5, 7])
 def test_repeated_runs_go_whatever_their_length(spark, least_words):
     rng = random.Random(8)
     lines = ["a", "b", "c d", "e f g", "h i j k l m"]
     rows = [(i, [rng.choice(lines) for _ in range(rng.randrange(1, 12))]) for i in range(40)] + [(50, list("uvwxyz")), (51, list("uvwxyz"))]
-    seen, expected = set(), {}
+    first, expected = {}, {}
     for i, own in rows:
         gone = set()
         for start in range(len(own)):
             for end in range(start + 1, len(own) + 1):
                 run = tuple(own[start:end])
-                if run in seen and len(" ".join(run).split()) >= least_words:
+                home, at = first.setdefault(run, (i, start))
+                if (home != i or at + len(run) <= start) and len(" ".join(run).split()) >= least_words:
                     gone |= set(range(start, end))
-            seen |= {tuple(own[start:end]) for end in range(start + 1, len(own) + 1)}
         expected[i] = "\n".join(line for k, line in enumerate(own) if k not in gone)
     docs = spark.createDataFrame([(i, "\n".join(own)) for i, own in rows], "doc_id long, text string")
     assert {r.doc_id: r.text for r in remove_repeated_lines(docs, least_words=least_words).collect()} == expected
