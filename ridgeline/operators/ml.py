@@ -8,7 +8,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -62,6 +62,27 @@ def predict_linear(model: LinearRegressionModel, test: DataFrame) -> DataFrame:
 
 # --- recommendation ---------------------------------------------------------------
 
+def latest_held_out(ratings: DataFrame, user: str = "user_id") -> tuple[DataFrame, DataFrame]:
+    """(training rows, held-out rows): held out are each user's ratings at that user's latest time."""
+    rated = ratings.where(F.col("rating").isNotNull())
+    latest = rated.groupBy(user).agg(F.max("rated_at").alias("_latest"))
+    split = rated.join(latest, user)
+    is_last = F.col("rated_at") == F.col("_latest")
+    return split.where(~is_last).drop("_latest"), split.where(is_last).drop("_latest")
+
+
+def held_out_errors(model: ALSModel, held_out: DataFrame, mean: float, user: str = "user_id", item: str = "movie_id") -> Row:
+    """(n_scored, rmse, baseline_rmse) over the rows whose user and item the model knows; the baseline predicts ``mean``."""
+    scored = model.transform(held_out.select(F.col(user).cast("int").alias("user"), F.col(item).cast("int").alias("item"), "rating"))
+    known = scored.where(~F.isnan("prediction"))
+
+    def rmse(predicted: Column) -> Column:
+        return F.sqrt(F.avg(F.pow(F.col("rating") - predicted, 2)))
+
+    return known.agg(F.count(F.lit(1)).alias("n_scored"), rmse(F.col("prediction")).alias("rmse"),
+                     rmse(F.lit(mean)).alias("baseline_rmse")).first()
+
+
 def train_als(ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg_param: float = 0.01,
               seed: int = 42, user: str = "user_id", item: str = "movie_id") -> ALSModel:
     """Explicit-feedback ALS on every row with a non-null rating, repeats included."""

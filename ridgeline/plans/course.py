@@ -7,7 +7,9 @@ it needs and returns a DataFrame; nothing is collected.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,14 @@ from ridgeline.operators import aggregates as agg
 from ridgeline.operators import graph, ml, similarity, text
 from ridgeline.operators.joins import least_name_per_id
 from ridgeline.operators.rows import number_rows, number_small
-from ridgeline.session import read_table, shared_folder
+from ridgeline.session import checkpoint_root, model_folder, read_table
 from ridgeline.sources.lines import parse_adjacency, parse_vertex_names
 
 log = logging.getLogger(__name__)
 
+RECOMMENDER, TUNED_RECOMMENDER = "recommender", "tuned-recommender"
+ACTIVE_SECONDS = 30 * 24 * 3600
+
 
 # --- people -------------------------------------------------------------------
 
@@ -166,14 +171,67 @@ def als_recommendations(spark: SparkSession, data: str, k: int = 10, model_dir:
 
     The fitted model is saved for later scoring and its training RMSE logged.
     """
+    return _with_titles(spark, data, ml.recommend_items(fit_recommender(spark, data, model_dir), k))
+
+
+def _with_titles(spark: SparkSession, data: str, recommended: DataFrame) -> DataFrame:
+    named = recommended.join(_titles(spark, data), "movie_id", "left")
+    return named.select("user_id", "rank", "movie_id", "title", "score")
+
+
+def fit_recommender(spark: SparkSession, data: str, model_dir: str | None = None) -> ALSModel:
+    """Fit the recommender on all ratings and save it, by default in the warehouse's folder for it."""
     ratings = _ratings(spark, data)
     model = ml.train_als(ratings)
-    path = model_dir or shared_folder(spark, "models", "als")
+    path = model_dir or model_folder(spark, RECOMMENDER)
     model.write().overwrite().save(path)
     log.info("ALS model saved to %s; training RMSE %.6f", path, ml.training_rmse(model, ratings))
-    recs = ml.recommend_items(model, k)
-    named = recs.join(_titles(spark, data), "movie_id", "left")
-    return named.select("user_id", "rank", "movie_id", "title", "score")
+    return model
+
+
+def recommend_to_users(spark: SparkSession, data: str, users: Sequence[int] | None = None, model_dir: str | None = None,
+                       k: int = 10) -> DataFrame:
+    """The k best titles for chosen users by a saved recommender, without fitting one.
+
+    ``users`` are any user ids; by default those who rated in the last 30 days of the ratings. Users whom the
+    recommender doesn't know give no row.
+    """
+    model = ALSModel.load(model_dir or model_folder(spark, RECOMMENDER))
+    if users is None:
+        ratings = _ratings(spark, data)
+        latest = ratings.agg(F.max("rated_at").alias("latest"))
+        chosen = ratings.join(latest, F.col("rated_at") >= F.col("latest") - ACTIVE_SECONDS).select("user_id").distinct()
+    else:
+        chosen = spark.createDataFrame([(u,) for u in set(users)], "user_id long")
+    return _with_titles(spark, data, ml.recommend_items(model, k, chosen))
+
+
+def recommend_to_active_users(spark: SparkSession, data: str) -> DataFrame:
+    """Fit and save the recommender, then load it and recommend to the recently active users."""
+    fit_recommender(spark, data)
+    return recommend_to_users(spark, data)
+
+
+def tune_recommender(spark: SparkSession, data: str, reg_params: Sequence[float] = (0.01, 0.1, 0.3), model_dir: str | None = None) -> DataFrame:
+    """Error of the recommender on each user's latest ratings, which it hasn't seen, per regularisation.
+
+    The best setting is fitted again on all ratings and saved. Without ratings to learn from or to
+    score, errors are null and nothing is chosen or saved.
+    """
+    checkpoint_root(spark)
+    train, held_out = (part.checkpoint() for part in ml.latest_held_out(_ratings(spark, data)))
+    n_train, mean = train.agg(F.count(F.lit(1)), F.avg("rating")).first()
+    rows = []
+    for reg_param in sorted(reg_params):
+        errors = ml.held_out_errors(ml.train_als(train, reg_param=reg_param), held_out, mean) if n_train else (0, None, None)
+        rows.append((float(reg_param), n_train, *errors))
+    best = min((r for r in rows if r[2]), key=lambda r: r[3], default=None)
+    if best:
+        path = model_dir or model_folder(spark, TUNED_RECOMMENDER)
+        ml.train_als(_ratings(spark, data), reg_param=best[0]).write().overwrite().save(path)
+        log.info("ALS model with regularisation %s saved to %s", best[0], path)
+    return spark.createDataFrame([(*r, r is best) for r in rows],
+                                 "reg_param double, n_train long, n_scored long, rmse double, baseline_rmse double, chosen boolean")
 
 
 # --- regression ---------------------------------------------------------------

@@ -77,6 +77,11 @@ def export_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "exports", job)
 
 
+def model_folder(spark: SparkSession, name: str) -> str:
+    """The fixed folder of a fitted model, in the session's warehouse."""
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "models", name)
+
+
 def table_path(base: str, name: str) -> str:
     """Location of a named Parquet table under a data folder."""
     return f"{base.rstrip('/')}/{name}.parquet"

@@ -76,10 +76,11 @@ def _newest_sink(path: str, sort_desc: str | None = None) -> Callable[[DataFrame
 
 
 def read_newest(spark: SparkSession, path: str) -> DataFrame:
-    """The aggregate table as of the last finished micro-batch."""
-    batches = spark.read.parquet(path)
-    newest = batches.agg(F.max(BATCH)).first()[0]
-    return batches.where(F.col(BATCH).eqNullSafe(F.lit(newest))).drop(BATCH)
+    """The aggregate table as of the last finished micro-batch; one still being written is passed over."""
+    finished = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{BATCH}=*/_SUCCESS")
+    marks = finished.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(finished)
+    newest = max(marks, key=lambda mark: (mark.getModificationTime(), int(mark.getPath().getParent().getName().split("=")[1])))
+    return spark.read.parquet(newest.getPath().getParent().toString())
 
 
 def start_complete_table(table: DataFrame, out_dir: str, checkpoint: str, name: str,
@@ -115,6 +116,35 @@ def run(query: StreamingQuery, until: Until | None = None) -> None:
         raise query.exception()
 
 
+def stop_on_request(spark: SparkSession, marker: str, seconds: float = 1.0) -> Until:
+    """Let a job run until someone creates the file ``marker``; it then takes in the files that are there, and stops."""
+    def until(query: StreamingQuery) -> None:
+        path = spark._jvm.org.apache.hadoop.fs.Path(marker)
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        while not query.awaitTermination(seconds):
+            if files.exists(path):
+                return query.processAllAvailable()
+    return until
+
+
+def endpoint_totals(logs: DataFrame) -> DataFrame:
+    """Requests, server errors and latest time per endpoint; lines without an endpoint don't count."""
+    return logs.where(F.col("endpoint") != "").groupBy("endpoint").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("status").between(500, 599)).alias("errors"), F.max("event_time").alias("last_seen"))
+
+
+def live_endpoint_totals(spark: SparkSession, folder: str, out_dir: str, checkpoint: str, until: Until,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the totals of all endpoints current while files arrive in ``folder``, until told to stop.
+
+    After each micro-batch the whole table stands in ``out_dir``, for ``read_newest``. Every line counts once,
+    however late; a job started again with the same ``checkpoint`` goes on where the last one stopped.
+    """
+    logs = stream_access_logs(spark, folder, max_files_per_trigger)
+    run(start_complete_table(endpoint_totals(logs), out_dir, checkpoint, "endpoint_totals", available_now=False), until)
+    return read_newest(spark, out_dir)
+
+
 def stream_status_counts(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, until: Until | None = None) -> DataFrame:
     """Status counts over all files now in ``folder``; resumable from ``checkpoint``."""
