@@ -19,11 +19,11 @@ _ODD_A = np.uint64(0x9E3779B97F4A7C15)
 _ODD_B = np.uint64(0xD6E8FEB86659FD93)
 
 
-def bounded(batches: Iterator[pa.RecordBatch], text_col: str = "text", bytes_at_once: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about ``bytes_at_once`` of text, or one longer text."""
+def bounded(batches: Iterator[pa.RecordBatch], text_col: str = "text", bytes_at_once: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``bytes_at_once`` (by default BYTES_AT_ONCE) of text, or one longer text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_numpy()
-        starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // bytes_at_once, prepend=-1))
+        starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // (bytes_at_once or BYTES_AT_ONCE), prepend=-1))
         for start, stop in pairwise([*starts.tolist(), batch.num_rows]):
             yield batch.slice(start, stop - start)
 
