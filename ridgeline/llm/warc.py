@@ -9,12 +9,18 @@ first pages of each. Spark's own file writer puts them into the folder, one file
 archive, so they land in any store that Spark reaches and a lost task leaves nothing
 behind. The writer ends each file with a line separator; an empty skippable frame takes
 its place, which readers pass over.
+
+The reader also takes archives of other writers: any record type and record id, digests
+in hexadecimal or Base32, and dictionaries that are compressed themselves.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import re
 import struct
+import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
@@ -33,7 +39,9 @@ LEAST_SHARED_BYTES = 100  # payloads shorter than this are stored each time
 ARCHIVE_BYTES = 16 << 20  # uncompressed records per archive, save that one record always fits
 DICTIONARY_BYTES = 32 << 10
 SAMPLE_PAGES = 200
+DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _ID = "urn:page:"
+_PAGE = re.compile(rf"<?{_ID}(-?\d+)>?")
 
 
 def _with_originals(pages: DataFrame) -> DataFrame:
@@ -47,12 +55,13 @@ def _with_originals(pages: DataFrame) -> DataFrame:
     return pages.withColumn("digest", F.sha2(payload, 256)).join(copies, ["id", "digest"], "left")
 
 
-def _record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     address = "".join(c if c > " " and c != "\x7f" else "".join(f"%{b:02X}" for b in c.encode()) for c in url or "")
+    name = uuid.uuid4().urn if page_id is None else f"{_ID}{page_id}"
     fields = [("WARC-Type", "response" if refers_to is None else "revisit"),
-              ("WARC-Record-ID", f"<{_ID}{page_id}>"), ("WARC-Target-URI", address or f"{_ID}{page_id}"),
+              ("WARC-Record-ID", f"<{name}>"), ("WARC-Target-URI", address or name),
               ("WARC-Date", date), ("WARC-Payload-Digest", f"sha256:{digest}"),
               ("Content-Type", "application/http; msgtype=response"), ("Content-Length", str(len(block)))]
     if refers_to is not None:
@@ -80,8 +89,9 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
     ``payload_col`` is text, stored as UTF-8; a null is an empty payload. Of records
     with equal payloads of at least 100 bytes, the one with the least id holds the
-    payload and the others refer to it. Ids are integers, not null; repeated rows give
-    repeated records. Other columns of ``pages`` are ignored.
+    payload and the others refer to it. Ids are integers; a row without one is stored in
+    full under a random record id. Repeated rows give repeated records, and a table without
+    rows an empty folder. Other columns of ``pages`` are ignored.
     """
     stamp = (date or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -130,34 +140,101 @@ def _frames(archive: bytes) -> Iterator[tuple[int, int, int]]:
         at = stop
 
 
-def _fields(head: bytes) -> dict[str, str]:
-    pairs = (line.partition(": ") for line in head.decode().split("\r\n")[1:])
-    return {name.lower(): value for name, _, value in pairs}
+def _fields(head: bytes, encoding: str = "utf-8") -> dict[str, str]:
+    lines = re.sub(r"\r\n[ \t]+", " ", head.decode(encoding)).split("\r\n")[1:]
+    return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+
+
+def _digest(stated: str) -> tuple[str, str] | None:
+    """Algorithm and hexadecimal value of a digest field; None if it is empty or of another algorithm."""
+    algorithm, _, value = stated.partition(":")
+    algorithm = algorithm.lower().replace("-", "")
+    if algorithm not in DIGESTS:
+        return None
+    if len(value) != 2 * hashlib.new(algorithm).digest_size:
+        value = value.rstrip("=").upper()
+        value = base64.b32decode(value + "=" * (-len(value) % 8)).hex()
+    return algorithm, value.lower()
+
+
+def _has_digest(content: bytes, digest: tuple[str, str]) -> bool:
+    return hashlib.new(digest[0], content).hexdigest() == digest[1]
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """The body without the chunk sizes of HTTP's chunked transfer coding; ValueError if it has none."""
+    parts, at = [], 0
+    while True:
+        line, _, _ = body[at:at + 100].partition(b"\r\n")
+        size = int(line.partition(b";")[0], 16)
+        if size == 0:
+            return b"".join(parts)
+        at += len(line) + 2
+        parts.append(body[at:at + size])
+        at += size + 2
+
+
+def _payload(fields: dict[str, str], http: dict[str, str], body: bytes) -> bytes:
+    """The record's payload, checked by its digest, or by its stated length if it has none.
+
+    Some writers take the digest of a chunked body as it was sent and some keep the
+    header of a body whose chunks they have joined, so both forms are accepted.
+    """
+    forms = [body]
+    if "chunked" in http.get("transfer-encoding", "").lower():
+        try:
+            forms.insert(0, _joined_chunks(body))
+        except ValueError:
+            http = {}
+    digest = _digest(fields.get("warc-payload-digest", ""))
+    in_part = "warc-truncated" in fields or "warc-segment-number" in fields
+    if digest and not in_part and not any(_has_digest(form, digest) for form in forms):
+        raise ValueError("the payload doesn't match its digest")
+    size = http.get("content-length", "")
+    if not digest and not in_part and len(forms) == 1 and size.isdecimal() and len(body) != int(size):
+        raise ValueError("the payload doesn't have its stated length")
+    return forms[0]
 
 
 def parse_record(record: bytes) -> dict[str, object]:
-    """Fields and payload of one record; ValueError if version, headers, lengths or digest are wrong."""
+    """Fields and payload of one record; ValueError if version, headers, lengths or digests are wrong."""
     head, gap, rest = record.partition(b"\r\n\r\n")
-    if not head.startswith(b"WARC/1.") or not gap:
+    if not head.startswith(b"WARC/") or not gap:
         raise ValueError("no WARC header")
     fields = _fields(head)
-    missing = {"warc-type", "warc-record-id", "warc-date", "content-length", "warc-payload-digest"} - fields.keys()
+    missing = {"warc-type", "warc-record-id", "warc-date", "content-length"} - fields.keys()
     if missing:
         raise ValueError(f"missing header fields: {sorted(missing)}")
     length = int(fields["content-length"])
     if len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
         raise ValueError(f"the block doesn't have the {length} bytes that its header states")
-    http, _, payload = rest[:length].partition(b"\r\n\r\n")
-    kind, digest = fields["warc-type"], fields["warc-payload-digest"].removeprefix("sha256:")
-    size = int(_fields(http)["content-length"])
-    if kind == "response" and (len(payload) != size or hashlib.sha256(payload).hexdigest() != digest):
-        raise ValueError("the payload doesn't match its length or digest")
-    if kind == "revisit" and "warc-refers-to" not in fields:
-        raise ValueError("a revisit without the record that it refers to")
-    number = lambda name: int(fields[name].strip("<>").removeprefix(_ID)) if name in fields else None
-    return {"page_id": number("warc-record-id"), "payload_bytes": size, "payload_digest": digest, "record_type": kind,
-            "refers_to": number("warc-refers-to"), "target_uri": fields.get("warc-target-uri"),
-            "payload": payload if kind == "response" else None}
+    block, kind = rest[:length], fields["warc-type"].lower()
+    whole = _digest(fields.get("warc-block-digest", ""))
+    if whole and not _has_digest(block, whole):
+        raise ValueError("the block doesn't match its digest")
+    is_http = fields.get("content-type", "").lower().startswith("application/http")
+    http, _, body = block.partition(b"\r\n\r\n") if is_http else (b"", b"", block)
+    http_fields = _fields(http, "latin-1")
+    stated = _digest(fields.get("warc-payload-digest", ""))
+    digest = stated[1] if stated and stated[0] == "sha256" else None
+    if kind == "revisit":
+        payload, size = None, http_fields.get("content-length", "")
+        size = int(size) if size.isdecimal() else None
+    else:
+        payload = _payload(fields, http_fields, body)
+        size, digest = len(payload), digest or hashlib.sha256(payload).hexdigest()
+    page, original = (_PAGE.fullmatch(fields.get(name, "")) for name in ("warc-record-id", "warc-refers-to"))
+    return {"page_id": page and int(page[1]), "payload_bytes": size, "payload_digest": digest, "record_type": kind,
+            "refers_to": original and int(original[1]), "target_uri": fields.get("warc-target-uri", "").strip("<>") or None,
+            "record_id": fields["warc-record-id"].strip("<>"),
+            "refers_to_record": fields.get("warc-refers-to", "").strip("<>") or None, "payload": payload}
+
+
+def _dictionary(content: bytes) -> zstandard.ZstdCompressionDict:
+    """The dictionary in a skippable frame, which may hold it compressed."""
+    if content[:4] == struct.pack("<I", FRAME_MAGIC):
+        content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
+    return zstandard.ZstdCompressionDict(content)
 
 
 def read_archive(archive: bytes) -> Iterator[dict[str, object]]:
@@ -165,20 +242,23 @@ def read_archive(archive: bytes) -> Iterator[dict[str, object]]:
     decompressor = zstandard.ZstdDecompressor()
     for magic, start, stop in _frames(archive):
         if magic == DICTIONARY_MAGIC and start == 8:
-            decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(archive[start:stop]))
-        elif magic == FRAME_MAGIC:
-            yield parse_record(decompressor.decompress(archive[start:stop]))
+            decompressor = zstandard.ZstdDecompressor(dict_data=_dictionary(archive[start:stop]))
+        elif magic == FRAME_MAGIC:  # not all writers state the size of a frame's content, which decompress() needs
+            yield parse_record(decompressor.decompressobj().decompress(archive[start:stop]))
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """All records of the archives in ``folder``, checked one by one.
 
-    Returns page_id, payload_bytes, payload_digest, record_type, refers_to, target_uri
-    and payload (null for revisits). Size and digest are always the full payload's. A
-    damaged archive fails the read. Without ``payloads`` that column is left out.
+    Returns payload_bytes, payload_digest (SHA-256), record_type, target_uri, record_id,
+    refers_to_record and payload, null for revisits. Size and digest are the full payload's,
+    for revisits as stated there, else null. page_id and refers_to are the ids of pages that
+    ``write_archives`` stored, else null. A damaged archive fails the read. Without
+    ``payloads`` that column is left out. Each archive has to fit into a task's memory.
     """
     fields = [("page_id", pa.int64(), "bigint"), ("payload_bytes", pa.int64(), "bigint"), ("payload_digest", pa.string(), "string"),
               ("record_type", pa.string(), "string"), ("refers_to", pa.int64(), "bigint"), ("target_uri", pa.string(), "string"),
+              ("record_id", pa.string(), "string"), ("refers_to_record", pa.string(), "string"),
               ("payload", pa.binary(), "binary")][:None if payloads else -1]
     schema = pa.schema([(name, kind) for name, kind, _ in fields])
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import base64
 import glob
 import hashlib
 import os
 import random
+import struct
+import uuid
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from ridgeline.llm import warc
@@ -43,6 +47,54 @@ def test_damaged_archives_are_refused():
         list(warc.read_archive(archive[:-3]))
 
 
+def test_archives_of_an_empty_table_and_of_rows_without_id(spark, scratch):
+    page = "<p>" + "equal text " * 20
+    rows = [(None, "u", page), (None, "u", page), (2, "v", page), (2, "v", page), (None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    warc.write_archives(pages, os.path.join(scratch, "odd"))
+    found = warc.read_archives(spark, os.path.join(scratch, "odd")).collect()
+    assert sorted((r.page_id or 0, r.record_type, len(r.payload)) for r in found) == [
+        (0, "response", 0), *[(i, "response", len(page)) for i in (0, 0, 2, 2)]]
+    assert len({r.record_id for r in found}) == 4
+    warc.write_archives(pages.limit(0), os.path.join(scratch, "none"))
+    assert warc.read_archives(spark, os.path.join(scratch, "none")).count() == 0
+
+
+def _foreign(kind: str, block: bytes, *fields: str) -> bytes:
+    head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, kind)}>", "WARC-Date:2020-01-01T00:00:00Z",
+            f"Content-Length: {len(block)}", *fields]
+    return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def test_archives_of_other_writers_are_read():
+    body, http = b"<p>Some page</p>", "Content-Type: application/http; msgtype="
+    sha1 = base64.b32encode(hashlib.sha1(body).digest()).decode()
+    ok = b"HTTP/1.1 200 OK\r\nServer: caf\xe9\r\n"
+    chunked = ok + b"Transfer-Encoding: chunked\r\n\r\n6\r\n<p>Som\r\na;x=1\r\ne page</p>\r\n0\r\n\r\n"
+    records = [
+        _foreign("warcinfo", b"software: a crawler\r\n", "Content-Type: application/warc-fields"),
+        _foreign("request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n", http + "request", "WARC-Target-URI: <http://a/>"),
+        _foreign("response", ok + b"\r\n" + body, http + "response", f"WARC-Payload-Digest: sha1:{sha1}"),
+        _foreign("response", chunked, http + "response", f"WARC-Payload-Digest: sha1:{sha1}"),
+        _foreign("response", ok + b"Content-Length: 16\r\n\r\n" + body, http + "response"),
+        _foreign("revisit", ok + b"\r\n", http + "response", f"WARC-Payload-Digest: sha1:{sha1}", "WARC-Refers-To: <urn:uuid:1>"),
+    ]
+    dictionary = zstandard.train_dictionary(2000, [r + bytes([i, j]) for r in records for i in range(20) for j in range(9)])
+    packed = zstandard.ZstdCompressor().compress(dictionary.as_bytes())
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False)
+    for content in (packed, dictionary.as_bytes()):
+        archive = struct.pack("<II", warc.DICTIONARY_MAGIC, len(content)) + content + b"".join(map(compressor.compress, records))
+        found = list(warc.read_archive(archive))
+        assert [r["record_type"] for r in found] == ["warcinfo", "request", "response", "response", "response", "revisit"]
+        assert [r["payload"] for r in found] == [b"software: a crawler\r\n", b"", body, body, body, None]
+        assert {r["payload_digest"] for r in found[2:5]} == {hashlib.sha256(body).hexdigest()}
+        assert found[1]["target_uri"] == "http://a/" and found[5]["refers_to_record"] == "urn:uuid:1" and found[5]["payload_digest"] is None
+    # deliberately damaged: another letter in the body, and a body shorter than its stated length
+    for damaged in (records[2].replace(b"Some", b"Same"), records[3].replace(b"<p>Som", b"<p>Sam"), records[4].replace(b": 16\r\n\r\n<", b": 17\r\n\r\n<")):
+        with pytest.raises(ValueError):
+            warc.parse_record(damaged)
+
+
 def test_main_text_leaves_out_page_furniture(spark):
     page = """<html><head><title>t</title><style>p{}</style></head><body><header>Site name</header><nav><a href="/">Home</a></nav>
         <div class="cookie-notice">We use cookies</div><main><article><h1>The title</h1><p>First &amp; foremost, <a href="x">a link</a>
