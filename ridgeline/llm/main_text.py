@@ -6,8 +6,9 @@ left out with all they contain. A class or id is a hint only, since wrappers of
 pages have names such as ``has-sidebar``: an element isn't left out for its name if it
 holds the ``main`` element or most of the running text. The other blocks are classified twice:
 
-1. Each block by itself. Many links make it furniture. Enough length and enough stop
-   words make it running text. Anything else stays open, as short lines can be both.
+1. Each block by itself. Many links make it furniture. A long block is running text if it
+   has enough stop words or hardly any links, as text in other languages. Short blocks stay
+   open, as they can be both.
 2. Open blocks take the label of the nearest decided block of the same region, where
    an ``article`` or ``main`` element is one region and the rest of the page another.
    Without a decided neighbour, an open block counts as text, as does one without links
@@ -48,6 +49,7 @@ STOP_WORDS = frozenset(
 TEXT_CHARS = 70  # from this length on, a block can be recognised as running text
 STOP_WORD_SHARE = 0.15
 LINK_SHARE = 0.5
+PLAIN_LINK_SHARE = 0.2  # the same for long blocks without stop words
 
 FURNITURE_TAGS = frozenset("nav footer aside form menu dialog select button head".split())
 FURNITURE_ROLES = frozenset(
@@ -191,12 +193,13 @@ def cut_blocks(page: str) -> list[Block]:
 
 
 def _first_pass(block: Block) -> bool | None:
-    if block.link_chars > LINK_SHARE * len(block.text):
+    link_share = block.link_chars / len(block.text)
+    if link_share > LINK_SHARE:
         return False
+    if len(block.text) < TEXT_CHARS:
+        return None
     words = _WORD.findall(block.text.lower())
-    if len(block.text) >= TEXT_CHARS and sum(w in STOP_WORDS for w in words) >= STOP_WORD_SHARE * len(words):
-        return True
-    return None
+    return link_share <= PLAIN_LINK_SHARE or sum(w in STOP_WORDS for w in words) >= STOP_WORD_SHARE * len(words)
 
 
 def _second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:

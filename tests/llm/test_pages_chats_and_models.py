@@ -106,9 +106,19 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert main_text("plain a < b") == "plain a < b" and main_text("<p>Hello") == "Hello"
     assert main_text('<div><a href="1">Menu one</a> <a href="2">Menu two</a></div><p>' + "This is the text of the page and it is long. " * 3) == (
         "This is the text of the page and it is long. " * 3).strip()
-    rows = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "v", ""), (4, "w", "<p>" + "x " * 200_000)],
+    rows = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "v", ""), (4, "w", "<p>" + "x " * 200_000), (1, "u", page)],
                                  "page_id int, url string, html string").withColumn("text", F.lit(0))
-    assert {r.page_id: r.n_chars for r in extract_main_text(rows).collect()} == {1: len(text), 2: 0, 3: 0, 4: 399_999}
+    assert sorted((r.page_id, r.n_chars) for r in extract_main_text(rows).collect()) == [(1, len(text)), (1, len(text)), (2, 0), (3, 0), (4, 399_999)]
+    assert extract_main_text(rows.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("sentence", ["Это обычное предложение о погоде в горах. ", "山里的天气今天很好，我们沿着河边走了很久。"])
+def test_main_text_keeps_long_paragraphs_of_any_language(sentence):
+    links = '<ul><li><a href="/1">Menu one</a><li><a href="/2">Menu two</a></ul>'
+    paragraphs = [(sentence * n).strip() for n in (5, 6, 7)]
+    assert main_text(links + "".join(f"<p>{p}</p>" for p in paragraphs)) == "\n\n".join(paragraphs)
+    many_links = "<p>" + "".join(f'{sentence}<a href="/{i}">{sentence}</a>' for i in range(9)) + "x</p>"
+    assert main_text(many_links + f"<p>{paragraphs[0]}</p>") == paragraphs[0]
 
 
 @pytest.mark.parametrize("wrapper", ['class="has-sidebar"', 'class="content-with-sidebar"', 'id="ad-free"', 'class="comments-open"'])
