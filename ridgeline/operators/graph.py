@@ -53,8 +53,8 @@ def _prepare_edges(edges: DataFrame) -> DataFrame:
         F.col("src").isNotNull() & F.col("dst").isNotNull()
     )
     partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Placed by source once, so that no level has to shuffle the edges again.
-    return clean.distinct().repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    # Placed by source once, which serves the removal of repeats and every level.
+    return clean.repartition(partitions, "src").distinct().persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _start(spark: SparkSession, source: int) -> DataFrame:
