@@ -166,6 +166,12 @@ def top_similar_per_movie(spark: SparkSession, data: str, min_pairs: int = 50, k
     return similarity.top_similar_per_item(item_similarities(spark, data), min_pairs, k)
 
 
+def recommend_by_similar_titles(spark: SparkSession, data: str) -> DataFrame:
+    """Ten titles per user that resemble those they liked, each with the liked title that speaks for it most."""
+    found = similarity.recommend_similar(_ratings(spark, data), top_similar_per_movie(spark, data))
+    return found.join(_titles(spark, data), "movie_id", "left").select("user_id", "rank", "movie_id", "title", "score", "because_movie_id")
+
+
 def als_recommendations(spark: SparkSession, data: str, k: int = 10, model_dir: str | None = None) -> DataFrame:
     """ALS (rank 10, 5 iterations, λ 0.01, seed 42) on all ratings; top 10 titles per user.
 

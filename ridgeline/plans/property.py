@@ -36,6 +36,8 @@ from ridgeline.operators.linkage import (
     parcel_keys,
     repeated_keys,
 )
+from ridgeline.operators.match_weights import FEED_PARTS, PARCEL_PARTS, RESULTS, compared_pairs, learn_weights
+from ridgeline.operators.price_index import index_levels, repeat_sales
 from ridgeline.operators.rows import add_file_row_id, keep_first
 from ridgeline.session import checkpoint_root, export_folder, read_table
 from ridgeline.sources.files import write_by_category, write_csv, write_single_csv
@@ -231,14 +233,38 @@ def near_miss_parcels(spark: SparkSession, data: str) -> DataFrame:
     return _union(found)
 
 
+def probable_address_links(spark: SparkSession, data: str) -> DataFrame:
+    """Feed records and parcels at one house number of a ZIP, with the probability that their addresses are the same.
+
+    What a match looks like is learned from the pairs themselves, and logged. Helps to choose
+    which near misses to accept, where the exact rules find no parcel.
+    """
+    checkpoint_root(spark)
+    suffixes = street_type_lookup(read_table(spark, data, "street_suffixes"))
+    parcels = _kept_parcels(read_table(spark, data, "parcels"), suffixes).select("k_full", "k_zip", "apn", *PARCEL_PARTS).checkpoint()
+    found = []
+    for feed, df in _feeds(spark, data):
+        kept = keep_linkable(feed_keys(df, suffixes), df.columns).select("k_full", "k_zip", "document_number", *FEED_PARTS)
+        found.append(compared_pairs(kept, parcels, suffixes).select(F.lit(feed).alias("feed"), "*"))
+    pairs = _union(found).checkpoint()
+    counts = {tuple(r)[:-1]: r["count"] for r in pairs.groupBy(*RESULTS).count().collect()}  # at most 24 patterns
+    if not counts:
+        return pairs.withColumn("probability", F.lit(None).cast("double"))
+    weights = learn_weights(counts)
+    log.info("%.4f of the pairs match; results of matches %s, of other pairs %s", weights.match_share, weights.matches, weights.others)
+    schema = "street_match string, direction_agrees boolean, type_agrees boolean, unit_agrees boolean, probability double"
+    learned = spark.createDataFrame([(*pattern, p) for pattern, p in weights.probability.items()], schema)
+    return pairs.join(F.broadcast(learned), list(RESULTS)).select(*pairs.columns, "probability")
+
+
 # --- parcel histories ---------------------------------------------------------------
 
 # Date and amount of an event, per feed.
 EVENT_COLUMNS = {"sale": ("sale_date", "sale_price"), "refi": ("loan_date", "loan_amount")}
 
 
-def parcel_events(spark: SparkSession, data: str) -> DataFrame:
-    """(zip, parcel_full, apn, feed, document_number, event_date, amount) of every dated document and parcel it matches.
+def parcel_events(spark: SparkSession, data: str, feeds: Sequence[str] = ("sale", "refi")) -> DataFrame:
+    """(zip, parcel_full, apn, feed, document_number, event_date, amount) of every dated document of ``feeds`` and parcel it matches.
 
     Of a document that was delivered several times, the greatest row counts. A document that
     matches several parcels is an event of each.
@@ -248,6 +274,8 @@ def parcel_events(spark: SparkSession, data: str) -> DataFrame:
     parcels = _kept_parcels(read_table(spark, data, "parcels"), suffixes).select("k_full", "k_raw", "k_zip", "apn").checkpoint()
     events = []
     for feed, df in _feeds(spark, data):
+        if feed not in feeds:
+            continue
         date, amount = EVENT_COLUMNS[feed]
         documents = feed_keys(keep_first(df, ["document_number"], last=True), suffixes)
         dated = documents.where((F.col("k_full") != "") & (F.col("k_zip") != "") & F.col(date).isNotNull()).select(
@@ -276,6 +304,17 @@ def property_history(spark: SparkSession, data: str) -> DataFrame:
         "zip", "parcel_full", "event_no", "apn", "feed", "document_number", "event_date", "amount", "last_sale_price")
 
 
+def repeat_sales_price_index(spark: SparkSession, data: str) -> DataFrame:
+    """House prices per month, from parcels that sold more than once; the first month is 100.
+
+    Comparing each parcel with itself leaves out which kinds of houses happened to sell in a month.
+    Only sums per pair of months reach the driver, whose number the calendar bounds.
+    """
+    sales = parcel_events(spark, data, feeds=["sale"]).where("amount > 0")
+    levels = index_levels([tuple(r) for r in repeat_sales(sales).collect()])
+    return spark.createDataFrame(levels, "month date, n_pairs long, price_index double")
+
+
 # --- three-rule reconciliation ------------------------------------------------------
 
 def _reconcile_parts(spark: SparkSession, data: str, with_ids: bool = False):
