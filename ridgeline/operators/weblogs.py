@@ -61,27 +61,37 @@ def approx_response_size_quantiles(logs: DataFrame, accuracy: int = 10_000) -> D
                       F.get("_q", 1).cast("int").alias("p95"))
 
 
-def visitor_sessions(logs: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Each host's requests grouped into visits, cut where more than ``gap_seconds`` pass without one.
+def endpoint_visits(logs: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """(host, slot, endpoint, n, first, last): requests with a host and a time, folded into slots of ``gap_seconds``.
 
-    Requests in the same slot of ``gap_seconds`` always belong together, so lines are first
-    folded into slots and only those are put in order. A host with a large part of all lines
-    is then no larger than one that calls once per slot.
+    Requests in the same slot always belong to one session. A host with a large part of all
+    lines is so no larger than one that calls once per slot.
     """
     seen = logs.where((F.col("host") != "") & F.col("event_time").isNotNull())
     slot = F.floor(F.unix_timestamp("event_time") / gap_seconds).alias("slot")
-    visits = seen.groupBy("host", slot, "endpoint").agg(
-        F.count(F.lit(1)).alias("n"), F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+    return seen.groupBy("host", slot, "endpoint").agg(
+        F.count("*").alias("n"), F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+
 
+def with_sessions(visits: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Add session_start and session_end to ``visits``; more than ``gap_seconds`` without a request end a session."""
     in_time = Window.partitionBy("host").orderBy("slot")
-    slots = (visits.groupBy("host", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-             .withColumn("before", F.lag("last").over(in_time)))
+    slots = (visits.groupBy("host", "slot").agg(F.min("first").alias("first"), F.max("last").alias("slot_end"))
+             .withColumn("before", F.lag("slot_end").over(in_time)))
     pause = F.unix_timestamp("first") - F.unix_timestamp("before")
     starts = slots.withColumn("start", F.when(F.col("before").isNull() | (pause > gap_seconds), F.col("first")))
-    sessions = starts.select("host", "slot", F.last("start", ignorenulls=True).over(in_time).alias("session_start"))
+    started = starts.select("host", "slot", "slot_end", F.last("start", ignorenulls=True).over(in_time).alias("session_start"))
+    ended = started.withColumn("session_end", F.max("slot_end").over(Window.partitionBy("host", "session_start"))).drop("slot_end")
+    return visits.join(ended, ["host", "slot"])
+
 
-    per_endpoint = visits.join(sessions, ["host", "slot"]).groupBy("host", "session_start", "endpoint").agg(
-        F.sum("n").alias("n"), F.max("last").alias("last"))
-    return per_endpoint.groupBy("host", "session_start").agg(
-        F.max("last").alias("session_end"), F.sum("n").alias("n"),
-        F.count(F.when(F.col("endpoint") != "", F.lit(1))).alias("endpoints"))
+def session_totals(visits: DataFrame) -> DataFrame:
+    """One row per session of :func:`with_sessions`: its requests and distinct endpoints."""
+    per_endpoint = visits.groupBy("host", "session_start", "session_end", "endpoint").agg(F.sum("n").alias("n"))
+    return per_endpoint.groupBy("host", "session_start", "session_end").agg(
+        F.sum("n").alias("n"), F.count(F.when(F.col("endpoint") != "", F.lit(1))).alias("endpoints"))
+
+
+def visitor_sessions(logs: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Each host's requests grouped into visits, cut where more than ``gap_seconds`` pass without one."""
+    return session_totals(with_sessions(endpoint_visits(logs, gap_seconds), gap_seconds))

@@ -21,10 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridgeline.functions.logs import parse_access_logs
+from ridgeline.operators.weblogs import endpoint_visits, session_totals, with_sessions
+from ridgeline.session import remove_folder
 
 WINDOW = "30 seconds"
 SLIDE = "10 seconds"
 BATCH = "batch"
+SESSION_GAP = 1800
+LATEST_SECONDS = 3 * 24 * 3600  # lines that come later than this may be left out of live sessions
 Until = Callable[[StreamingQuery], None]
 
 
@@ -75,12 +79,17 @@ def _newest_sink(path: str, sort_desc: str | None = None) -> Callable[[DataFrame
     return write
 
 
-def read_newest(spark: SparkSession, path: str) -> DataFrame:
-    """The aggregate table as of the last finished micro-batch; one still being written is passed over."""
+def newest_batch(spark: SparkSession, path: str) -> str:
+    """The folder of the last finished micro-batch; one still being written is passed over."""
     finished = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{BATCH}=*/_SUCCESS")
     marks = finished.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(finished)
     newest = max(marks, key=lambda mark: (mark.getModificationTime(), int(mark.getPath().getParent().getName().split("=")[1])))
-    return spark.read.parquet(newest.getPath().getParent().toString())
+    return newest.getPath().getParent().toString()
+
+
+def read_newest(spark: SparkSession, path: str) -> DataFrame:
+    """The aggregate table as of the last finished micro-batch."""
+    return spark.read.parquet(newest_batch(spark, path))
 
 
 def start_complete_table(table: DataFrame, out_dir: str, checkpoint: str, name: str,
@@ -145,6 +154,59 @@ def live_endpoint_totals(spark: SparkSession, folder: str, out_dir: str, checkpo
     return read_newest(spark, out_dir)
 
 
+def _kept_visits(spark: SparkSession, path: str, number: int) -> tuple[DataFrame, int | None]:
+    """What batch ``number`` left: visits, ``finished`` where no line can change their session, and the time from which lines count."""
+    visits = spark.read.parquet(f"{path}/visits/{BATCH}={number}")
+    greatest = visits.agg(F.max(F.unix_timestamp("last"))).first()[0]
+    oldest = None if greatest is None else greatest - LATEST_SECONDS
+    return visits.withColumn("finished", F.unix_timestamp("session_end") + SESSION_GAP + 1 < F.lit(oldest).cast("long")), oldest
+
+
+def _session_sink(path: str) -> Callable[[DataFrame, int], None]:
+    """Each batch joins its lines to the visits that can still change, and sets aside the sessions that no line can change.
+
+    Batch n reads only what batch n - 1 left, so a batch that is repeated after a failure gives the same again.
+    """
+    written: list[str] = []
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        visits, folder = endpoint_visits(batch, SESSION_GAP), f"{path}/visits/{BATCH}={epoch_id}"
+        if epoch_id:
+            before, oldest = _kept_visits(spark, path, epoch_id - 1)
+            if oldest is not None:
+                visits = endpoint_visits(batch.where(F.unix_timestamp("event_time") >= oldest), SESSION_GAP)
+            visits = visits.unionByName(before.where("not finished").select(*visits.columns)).groupBy("host", "slot", "endpoint").agg(
+                F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
+        with_sessions(visits, SESSION_GAP).write.mode("overwrite").parquet(folder)
+        kept, _ = _kept_visits(spark, path, epoch_id)
+        session_totals(kept.where("finished")).write.mode("overwrite").parquet(f"{path}/finished/{BATCH}={epoch_id}")
+        written.append(folder)
+        if len(written) > 2:
+            remove_folder(spark, written.pop(0))
+    return write
+
+
+def read_sessions(spark: SparkSession, path: str) -> DataFrame:
+    """All sessions as of the last finished micro-batch, open ones included."""
+    number = int(newest_batch(spark, f"{path}/finished").rpartition("=")[2])
+    finished = spark.read.parquet(f"{path}/finished").where(F.col(BATCH) <= number).drop(BATCH)
+    return finished.unionByName(session_totals(_kept_visits(spark, path, number)[0].where("not finished")))
+
+
+def live_visitor_sessions(spark: SparkSession, folder: str, out_dir: str, checkpoint: str, until: Until | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep each host's visits current while files arrive in ``folder``, for ``read_sessions``.
+
+    A late line can lengthen a visit or join two. Lines more than three days older than the latest one of an
+    earlier micro-batch are left out, so visits before that are final and no longer kept in the working table.
+    """
+    logs = stream_access_logs(spark, folder, max_files_per_trigger)
+    writer = logs.writeStream.queryName("visitor_sessions").option("checkpointLocation", checkpoint).foreachBatch(_session_sink(out_dir))
+    run((writer if until else writer.trigger(availableNow=True)).start(), until)
+    return read_sessions(spark, out_dir)
+
+
 def stream_status_counts(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, until: Until | None = None) -> DataFrame:
     """Status counts over all files now in ``folder``; resumable from ``checkpoint``."""
