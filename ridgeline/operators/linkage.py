@@ -28,6 +28,7 @@ from ridgeline.functions.address import (
     pad_zip,
     strip_leading_zeros,
 )
+from ridgeline.operators.joins import shuffled
 from ridgeline.operators.rows import keep_first
 
 # The nine address columns of a transaction feed, in order.
@@ -138,7 +139,7 @@ def match_pairs(feed: DataFrame, parcels: DataFrame, rules: Sequence[Rule],
         )).alias("_e"),
     ).select("*", F.col("_e.target").alias("_ptarget"), F.col("_e.key").alias("_pkey")).drop("_e")
 
-    joined = f.join(p, (f["k_zip"] == p["_pzip"]) & (f["_target"] == p["_ptarget"]) & (f["_key"] == p["_pkey"]))
+    joined = f.join(shuffled(p), (f["k_zip"] == p["_pzip"]) & (f["_target"] == p["_ptarget"]) & (f["_key"] == p["_pkey"]))
     rule, target = _first_rule(rules, f_cols, {"full": F.col("p_full"), "raw": F.col("p_raw")})
     kept = joined.withColumn("rule", rule).where(F.col("_target") == target)
     return kept.drop("_target", "_key", "_pzip", "_ptarget", "_pkey")

@@ -24,6 +24,7 @@ from ridgeline.functions.address import (
     standardize_units,
     street_type_lookup,
 )
+from ridgeline.operators.joins import shuffled
 from ridgeline.operators.linkage import (
     FEED_ADDRESS_COLUMNS,
     FEED_STREET_PARTS,
@@ -348,7 +349,7 @@ def _pairs_result(feed: str, pairs: DataFrame) -> DataFrame:
 
 
 def _unmatched(kept: DataFrame, pairs: DataFrame) -> DataFrame:
-    return kept.join(pairs.select("k_full", "k_zip"), ["k_full", "k_zip"], "left_anti")
+    return kept.join(shuffled(pairs.select("k_full", "k_zip")), ["k_full", "k_zip"], "left_anti")
 
 
 def reconcile_feeds_to_parcels(spark: SparkSession, data: str, out_dir: str | None = None,
