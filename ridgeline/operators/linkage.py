@@ -170,7 +170,7 @@ def near_pairs(feed: DataFrame, parcels: DataFrame, most_edits: int = 3, feed_pa
                             rest.alias(f"{prefix}_rest"), F.col("k_full").alias(f"{prefix}_full"), F.col("k_zip").alias(f"{prefix}_zip"),
                             *[F.col(c).alias(f"{prefix}_{c}") for c in payload])
 
-    pairs = side(feed, "f", feed_payload).join(side(parcels, "p", parcel_payload), ["_zip5", "_number"])
+    pairs = side(feed, "f", feed_payload).join(shuffled(side(parcels, "p", parcel_payload)), ["_zip5", "_number"])
     similar = pairs.where(F.abs(F.length("f_rest") - F.length("p_rest")) <= most_edits)
     distance = F.levenshtein("f_rest", "p_rest", most_edits)
     return similar.withColumn("distance", distance).where("distance >= 0").drop("_zip5", "_number", "f_rest", "p_rest")

@@ -14,3 +14,7 @@ def _broadcast_joins(rows) -> list[str]:
 
 def test_match_counts_keep_feeds_and_parcels_from_the_driver(spark, small_data):
     assert not _broadcast_joins(property.feed_match_counts(spark, small_data))
+
+
+def test_near_misses_keep_feeds_and_parcels_from_the_driver(spark, small_data):
+    assert not _broadcast_joins(property.near_miss_parcels(spark, small_data))
