@@ -128,7 +128,7 @@ def _enrich_feed(feed_df: DataFrame, parcels: DataFrame, suffixes: DataFrame,
     kept = keep_linkable(feed_keys(feed_df, suffixes), feed_df.columns)
     pairs = match_pairs(kept, parcels, FIVE_RULES, parcel_payload=parcel_payload)
     matched = pairs.drop("k_alt", "k_no_suite")
-    return kept.join(matched, ["k_full", "k_zip"], "left")
+    return kept.join(shuffled(matched), ["k_full", "k_zip"], "left")
 
 
 def enrich_rows(spark: SparkSession, data: str, address_only: bool = False,
@@ -371,9 +371,9 @@ def reconcile_feeds_to_parcels(spark: SparkSession, data: str, out_dir: str | No
             unmatched = _unmatched(kept, pairs).select(*feed_in.columns).observe(n_unmatched, F.count(F.lit(1)).alias("n"))
             write_single_csv(unmatched, os.path.join(out, "unmatched", feed))
             ids = pairs.select(F.col("row_id").alias("_fid"), F.col("p_row_id").alias("_pid"))
-            full = (ids.join(feed_in.select(*[F.col(c).alias(f"{c}_{feed}") for c in feed_in.columns]),
+            full = (ids.join(shuffled(feed_in.select(*[F.col(c).alias(f"{c}_{feed}") for c in feed_in.columns])),
                              F.col("_fid") == F.col(f"row_id_{feed}"))
-                    .join(parcels_in.select(*[F.col(c).alias(f"{c}_parcel") for c in parcels_in.columns]),
+                    .join(shuffled(parcels_in.select(*[F.col(c).alias(f"{c}_parcel") for c in parcels_in.columns])),
                           F.col("_pid") == F.col("row_id_parcel"))
                     .drop("_fid", "_pid"))
             write_single_csv(full, os.path.join(out, "full", feed))
@@ -463,7 +463,7 @@ def link_recorder_addresses(spark: SparkSession, data: str, out_dir: str | None
         kept = keep_first(keyed, ["_key", "_zip"], order=cols)
         display = [F.col(c) for c in FEED_ADDRESS_COLUMNS[:-1]] + [F.col("_zip")]
         feed_side = kept.select("_key", "_zip", join_parts(display).alias("feed_address"))
-        joined = feed_side.join(rec_side, (F.col("_zip") == F.col("_rzip")) & (F.col("_key") == F.col("_rkey")))
+        joined = feed_side.join(shuffled(rec_side), (F.col("_zip") == F.col("_rzip")) & (F.col("_key") == F.col("_rkey")))
         rows = joined.select(F.lit(feed).alias("feed"), "apn", "recorder_address", "feed_address").distinct()
         if export:
             write_csv(rows.drop("feed"), os.path.join(out, feed))

@@ -18,3 +18,9 @@ def test_match_counts_keep_feeds_and_parcels_from_the_driver(spark, small_data):
 
 def test_near_misses_keep_feeds_and_parcels_from_the_driver(spark, small_data):
     assert not _broadcast_joins(property.near_miss_parcels(spark, small_data))
+
+
+def test_enriched_rows_keep_feeds_and_parcels_from_the_driver(spark, small_data):
+    assert not _broadcast_joins(property.linkage_rule_breakdown(spark, small_data))
+    assert not _broadcast_joins(property.match_rate_by_zip(spark, small_data))
+    assert not _broadcast_joins(property.enrich_feeds_with_parcels(spark, small_data, export=False))
