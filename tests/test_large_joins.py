@@ -24,3 +24,7 @@ def test_enriched_rows_keep_feeds_and_parcels_from_the_driver(spark, small_data)
     assert not _broadcast_joins(property.linkage_rule_breakdown(spark, small_data))
     assert not _broadcast_joins(property.match_rate_by_zip(spark, small_data))
     assert not _broadcast_joins(property.enrich_feeds_with_parcels(spark, small_data, export=False))
+
+
+def test_recorder_links_keep_both_sides_from_the_driver(spark, small_data):
+    assert not _broadcast_joins(property.link_recorder_addresses(spark, small_data, export=False))
