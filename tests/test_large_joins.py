@@ -28,3 +28,7 @@ def test_enriched_rows_keep_feeds_and_parcels_from_the_driver(spark, small_data)
 
 def test_recorder_links_keep_both_sides_from_the_driver(spark, small_data):
     assert not _broadcast_joins(property.link_recorder_addresses(spark, small_data, export=False))
+
+
+def test_unmatched_rows_keep_feeds_and_parcels_from_the_driver(spark, small_data):
+    assert not _broadcast_joins(property.unmatched_feed_records(spark, small_data, export=False))
