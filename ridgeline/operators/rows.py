@@ -60,10 +60,11 @@ def add_file_row_id(table: DataFrame, name: str = "row_id", start: int = 1) -> D
 
     An id depends on the files alone, so it stays the same however often and by
     however many tasks the table is read. ``table`` is a read of files, unchanged.
+    Offsets are one row per file, joined as a small table.
     """
     placed = table.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_within"))
     counts = placed.groupBy("_file").agg((F.max("_within") + 1).alias("_n"))
-    numbered = placed.join(_starts(counts, "_file", start), "_file")
+    numbered = placed.join(F.broadcast(_starts(counts, "_file", start)), "_file")
     return numbered.select(*table.columns, (F.col("_before") + F.col("_within")).cast("long").alias(name))
 
 
