@@ -82,3 +82,10 @@ def test_a_running_stream_takes_in_new_files(spark, scratch):
     add("a.txt", 2)
     counts = logs.stream_status_counts(spark, folder, out, os.path.join(scratch, "state"), until=until)
     assert [(r.status, r.n) for r in counts.collect()] == [(200, 5)]
+
+
+def test_ratings_are_dealt_before_repeats_are_folded(spark, small_data):
+    """A part of a file may hold more ratings than the task that reads it can fold."""
+    plan = similarity.similarities_to(spark.read.parquet(f"{small_data}/ratings.parquet"), 2571)._jdf.queryExecution().optimizedPlan().toString()
+    folded = plan.index("Aggregate [user_id")
+    assert "RepartitionByExpression [user_id" in plan[folded:].splitlines()[1]
