@@ -60,7 +60,12 @@ def endpoint_windows(logs: DataFrame, size: str = WINDOW, slide: str = SLIDE, ti
                          "endpoint", "n")
 
 
-def _newest_sink(path: str, sort_desc: str | None = None) -> Callable[[DataFrame, int], None]:
+def _by_count(table: DataFrame) -> DataFrame:
+    """Window counts in descending order. Most windows have equal counts, so window and endpoint spread these over all sorting tasks."""
+    return table.orderBy(F.desc("n"), "window_start", "endpoint")
+
+
+def _newest_sink(path: str, in_order: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
     """Each batch goes to a folder of its own, so readers never meet a half-written table.
 
     Of the folders written in this run, the last two stay.
@@ -68,7 +73,7 @@ def _newest_sink(path: str, sort_desc: str | None = None) -> Callable[[DataFrame
     written: list[str] = []
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        out = batch.orderBy(F.col(sort_desc).desc()) if sort_desc else batch
+        out = in_order(batch) if in_order else batch
         folder = f"{path}/{BATCH}={epoch_id}"
         out.write.mode("overwrite").parquet(folder)
         written.append(folder)
@@ -93,10 +98,10 @@ def read_newest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_complete_table(table: DataFrame, out_dir: str, checkpoint: str, name: str,
-                         sort_desc: str | None = None, available_now: bool = True) -> StreamingQuery:
-    """Emit the whole aggregate table after each micro-batch into ``out_dir``."""
+                         in_order: Callable[[DataFrame], DataFrame] | None = None, available_now: bool = True) -> StreamingQuery:
+    """Emit the whole aggregate table after each micro-batch into ``out_dir``, sorted by ``in_order``."""
     writer = (table.writeStream.outputMode("complete").queryName(name)
-              .option("checkpointLocation", checkpoint).foreachBatch(_newest_sink(out_dir, sort_desc)))
+              .option("checkpointLocation", checkpoint).foreachBatch(_newest_sink(out_dir, in_order)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -229,9 +234,8 @@ def stream_top_endpoints(spark: SparkSession, folder: str, out_dir: str, checkpo
                          max_files_per_trigger: int | None = None, until: Until | None = None) -> DataFrame:
     """The window counts after each micro-batch, sorted by count across all windows."""
     logs = stream_access_logs(spark, folder, max_files_per_trigger)
-    table = endpoint_windows(logs).orderBy(F.col("n").desc())
-    run(start_complete_table(table, out_dir, checkpoint, "top_endpoints", sort_desc="n", available_now=until is None), until)
-    return read_newest(spark, out_dir).orderBy(F.col("n").desc())
+    run(start_complete_table(endpoint_windows(logs), out_dir, checkpoint, "top_endpoints", _by_count, available_now=until is None), until)
+    return _by_count(read_newest(spark, out_dir))
 
 
 def stream_windows_with_watermark(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,

@@ -89,3 +89,16 @@ def test_ratings_are_dealt_before_repeats_are_folded(spark, small_data):
     plan = similarity.similarities_to(spark.read.parquet(f"{small_data}/ratings.parquet"), 2571)._jdf.queryExecution().optimizedPlan().toString()
     folded = plan.index("Aggregate [user_id")
     assert "RepartitionByExpression [user_id" in plan[folded:].splitlines()[1]
+
+
+def test_windows_of_equal_counts_are_sorted_by_many_tasks(spark, scratch):
+    os.makedirs(folder := os.path.join(scratch, "logs"))
+    with open(os.path.join(folder, "a.txt"), "w") as f:  # made up for the test
+        f.writelines(f'1.2.3.4 - - [04/Mar/2024:00:00:00 -0000] "GET /{i} HTTP/1.1" 200 5\n' for i in range(2000))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = logs.stream_top_endpoints(spark, folder, os.path.join(scratch, "out"), os.path.join(scratch, "state"))
+        sizes = [r["count"] for r in ranked.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(sizes) == 6000 and max(sizes) < 2000
