@@ -102,3 +102,11 @@ def test_windows_of_equal_counts_are_sorted_by_many_tasks(spark, scratch):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert sum(sizes) == 6000 and max(sizes) < 2000
+
+
+def test_a_task_sums_pairs_of_few_first_items(spark):
+    """Otherwise each task holds and sends a sum for nearly all pairs of items."""
+    ratings = spark.range(50).crossJoin(spark.range(80).toDF("movie_id")).select(F.col("id").alias("user_id"), "movie_id", F.lit(3).alias("rating"))
+    pairs = similarity._co_rated(ratings, "user_id", "movie_id")
+    assert pairs.count() == 50 * 80 * 79 // 2
+    assert pairs.groupBy(F.spark_partition_id()).agg(F.count_distinct("i1").alias("n")).agg(F.max("n")).first()[0] < 40
