@@ -146,6 +146,13 @@ def _transitions(edges: DataFrame) -> DataFrame:
     return weighted.repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _with_next_term(state: DataFrame, graph: DataFrame) -> DataFrame:
+    """``state`` with ``next``, the sum of what arrives at each vertex. Only vertices are hashed or moved; edges stay where they are."""
+    arrived = state.hint("shuffle_hash").join(graph, state["id"] == graph["src"]).groupBy("dst").agg(
+        F.sum(F.col("term") * F.col("weight")).alias("next"))
+    return state.join(arrived.hint("shuffle_hash"), state["id"] == arrived["dst"], "left").withColumn("next", F.coalesce("next", F.lit(0.0)))
+
+
 def pagerank(edges: DataFrame, vertices: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """(id, name, rank): the solution of rank(v) = 0.15 + 0.85 · Σ rank(u) / out(u) over all edges u→v.
 
@@ -162,8 +169,7 @@ def pagerank(edges: DataFrame, vertices: DataFrame, tolerance: float = 1e-3) ->
     state = vertices.select("id", start.alias("rank"), start.alias("term"), none.alias("before")).checkpoint()
     try:
         while True:
-            arrived = state.join(graph, state["id"] == graph["src"]).groupBy("dst").agg(F.sum(F.col("term") * F.col("weight")).alias("next"))
-            terms = state.join(arrived, state["id"] == arrived["dst"], "left").withColumn("next", F.coalesce("next", none))
+            terms = _with_next_term(state, graph)
             growth = F.coalesce(F.try_divide("next", "before"), F.when(F.col("next") > 0, float("inf")))
             state = terms.select("id", (F.col("rank") + F.col("next")).alias("rank"), F.col("next").alias("term"),
                                  F.col("term").alias("before"), growth.alias("growth")).checkpoint()

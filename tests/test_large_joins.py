@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from ridgeline.operators import graph
 from ridgeline.plans import property
 
 
@@ -32,3 +33,11 @@ def test_recorder_links_keep_both_sides_from_the_driver(spark, small_data):
 
 def test_unmatched_rows_keep_feeds_and_parcels_from_the_driver(spark, small_data):
     assert not _broadcast_joins(property.unmatched_feed_records(spark, small_data, export=False))
+
+
+def test_ranks_travel_to_the_edges_and_neither_is_broadcast(spark):
+    state = spark.createDataFrame([(1, 1.0), (2, 2.0), (3, 4.0)], "id long, term double")
+    weights = spark.createDataFrame([(1, 2, 0.5), (1, 3, 0.5), (3, 2, 0.25)], "src long, dst long, weight double")
+    terms = graph._with_next_term(state, weights)
+    assert {r.id: r.next for r in terms.collect()} == {1: 0.0, 2: 1.5, 3: 0.5}
+    assert "Broadcast" not in terms._jdf.queryExecution().executedPlan().toString()
