@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import time
+from collections import Counter
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,3 +112,27 @@ def test_a_task_sums_pairs_of_few_first_items(spark):
     pairs = similarity._co_rated(ratings, "user_id", "movie_id")
     assert pairs.count() == 50 * 80 * 79 // 2
     assert pairs.groupBy(F.spark_partition_id()).agg(F.count_distinct("i1").alias("n")).agg(F.max("n")).first()[0] < 40
+
+
+@pytest.mark.parametrize("cells", [0, 30, 5_000_000])
+def test_sums_of_pairs_do_not_depend_on_how_many_items_fit(monkeypatch, cells):
+    """A task adds up each pair, so that Spark gets one row of it instead of one per user."""
+    monkeypatch.setattr(similarity, "MOST_CELLS", cells)
+    monkeypatch.setattr(similarity, "PAIRS_AT_ONCE", 7)
+    users = [{i: (1 + i % 2, 3 * i % 7, i * i) for i in range(u % 5, 12, 1 + u % 3)} for u in range(20)]
+    kind = pa.list_(pa.struct([("item", pa.int32()), *[(c, pa.int64()) for c in "csq"]]))
+    lists = [[dict(zip(("item", "c", "s", "q"), (i, *v))) for i, v in u.items()] for u in users]
+    batches = [pa.RecordBatch.from_arrays([pa.array([[x for x in u if x["item"] % 2] for u in part], kind), pa.array(part, kind)],
+                                          names=["firsts", "seconds"]) for part in (lists[:6], lists[6:])]
+    found, wanted, n_rows = Counter(), Counter(), 0
+    for batch in similarity._pair_sums(iter(batches)):
+        for r in batch.to_pylist():
+            n_rows += 1
+            found.update({(r["i1"], r["i2"], c): r[c] for c in similarity.PAIR_SUMS})
+    for u in users:
+        for i, (c1, s1, q1) in u.items():
+            for j, (c2, s2, q2) in u.items():
+                if i % 2 and i < j:
+                    wanted.update({(i, j, c): x for c, x in zip(similarity.PAIR_SUMS, (s1 * s2, q1 * c2, c1 * q2, c1 * c2))})
+    assert found == wanted
+    assert cells < 5_000_000 or n_rows == len(wanted) / 4
