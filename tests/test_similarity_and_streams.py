@@ -114,6 +114,31 @@ def test_a_task_sums_pairs_of_few_first_items(spark):
     assert pairs.groupBy(F.spark_partition_id()).agg(F.count_distinct("i1").alias("n")).agg(F.max("n")).first()[0] < 40
 
 
+def test_items_are_sent_to_few_tasks(spark):
+    """What is shuffled grows with the copies of each rating, so one list of items has to serve for pairs either way round."""
+    ratings = spark.range(50).crossJoin(spark.range(80).toDF("movie_id")).select(F.col("id").alias("user_id"), "movie_id", F.lit(3).alias("rating"))
+    copies = similarity._dealt_blocks(ratings, "user_id", "movie_id").agg(F.sum(F.size("firsts") + F.size("seconds"))).first()[0]
+    assert copies <= 50 * 80 * 5
+
+
+@pytest.mark.parametrize("kind", ["long", "string"])
+@pytest.mark.parametrize("block_items", [7, 1000])
+def test_every_pair_counts_once_whatever_the_order_of_its_groups(spark, monkeypatch, kind, block_items):
+    monkeypatch.setattr(similarity, "BLOCK_ITEMS", block_items)
+    rows = [(u, m, None if (u + m) % 11 == 0 else 1 + (u * m) % 5) for u in range(6) for m in range(-9, 31, 1 + u % 3)]
+    rows += rows[::4] + [(3, 5, 1), (None, 5, 2), (None, 6, 2), (4, None, 3)]  # repeats, re-ratings, no user, no item
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating int").withColumn("movie_id", F.col("movie_id").cast(kind))
+    wanted = {}
+    name = str if kind == "string" else int
+    for u, i, x in rows:
+        for v, j, y in rows:
+            if u == v and None not in (u, i, j, x, y) and name(i) < name(j):
+                sums = wanted.setdefault((name(i), name(j)), [0, 0, 0, 0])
+                wanted[name(i), name(j)] = [a + b for a, b in zip(sums, (x * y, x * x, y * y, 1))]
+    found = {(r.movie1, r.movie2): (round(r.score, 9), r.n_pairs) for r in similarity.item_similarities(ratings).collect()}
+    assert found == {k: (round(min(1, xy / (xx * yy) ** 0.5), 9), n) for k, (xy, xx, yy, n) in wanted.items()}
+
+
 @pytest.mark.parametrize("cells", [0, 30, 5_000_000])
 def test_sums_of_pairs_do_not_depend_on_how_many_items_fit(monkeypatch, cells):
     """A task adds up each pair, so that Spark gets one row of it instead of one per user."""
