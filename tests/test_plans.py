@@ -41,3 +41,8 @@ def test_filter_and_columns_reach_the_scan(spark, small_data):
 def test_top_k_per_movie_limits_before_the_shuffle(spark, small_data):
     plan = plan_text(course.top_similar_per_movie(spark, small_data))
     assert "WindowGroupLimit" in plan
+
+
+def test_similarities_are_computed_once_for_both_titles_of_a_pair(spark, small_data):
+    plan = plan_text(course.top_similar_per_movie(spark, small_data))
+    assert plan.count("MapInArrow") == 1 and "Union" not in plan
