live_visitor_sessions: parse each line once per micro-batch

Symptom: live_visitor_sessions read new lines and the visits of earlier micro-batches several times for one result.
Evidence: Visits are needed both to find where sessions begin and to be joined with them, so each micro-batch parsed and summed up its lines twice. The written visits were then read again for the latest time, for the finished sessions and twice by the next micro-batch.
Fix: Visits and their sessions wait on the executors' disks until both results of a micro-batch are written. Only visits that can still change are written for the next one. A job continues from folders written before this change.
Effect: at 1 GB of input CPU 1647 -> 1660 s, shuffle 6.34 -> 5.53 GB, spill 0.00 -> 0.00 GB, read 6.66 -> 7.88 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 252 -> 168 MB; at 6 GB of input CPU 8550 -> 6611 s, shuffle 49.02 -> 31.02 GB, spill 0.00 -> 0.00 GB, read 46.27 -> 46.06 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 1609 -> 1780 s, shuffle 6.34 -> 6.02 GB, spill 0.00 -> 0.00 GB, read 6.66 -> 8.49 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 252 -> 168 MB.

@@ -16,7 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -159,33 +160,50 @@ def live_endpoint_totals(spark: SparkSession, folder: str, out_dir: str, checkpo
     return read_newest(spark, out_dir)
 
 
-def _kept_visits(spark: SparkSession, path: str, number: int) -> tuple[DataFrame, int | None]:
-    """What batch ``number`` left: visits, ``finished`` where no line can change their session, and the time from which lines count."""
+def _latest(visits: DataFrame) -> int | None:
+    return visits.agg(F.max(F.unix_timestamp("last"))).first()[0]
+
+
+def _finished(latest: int | None) -> Column:
+    """Whether a session can't change any more, once a line of the time ``latest`` was there."""
+    return F.unix_timestamp("session_end") + SESSION_GAP + 1 < F.lit(latest).cast("long") - LATEST_SECONDS
+
+
+def _open_visits(spark: SparkSession, path: str, number: int, latest: int | None = None) -> tuple[DataFrame, int | None]:
+    """What batch ``number`` left: visits whose session can still change, and the latest time if it isn't given."""
     visits = spark.read.parquet(f"{path}/visits/{BATCH}={number}")
-    greatest = visits.agg(F.max(F.unix_timestamp("last"))).first()[0]
-    oldest = None if greatest is None else greatest - LATEST_SECONDS
-    return visits.withColumn("finished", F.unix_timestamp("session_end") + SESSION_GAP + 1 < F.lit(oldest).cast("long")), oldest
+    latest = _latest(visits) if latest is None else latest
+    return visits.where(~_finished(latest)), latest
 
 
 def _session_sink(path: str) -> Callable[[DataFrame, int], None]:
     """Each batch joins its lines to the visits that can still change, and sets aside the sessions that no line can change.
 
     Batch n reads only what batch n - 1 left, so a batch that is repeated after a failure gives the same again.
+    Visits and sessions are each used more than once; they wait on the executors' disks, so that lines are parsed once.
     """
     written: list[str] = []
+    latest: dict[int, int | None] = {}  # of the last batch, if it was in this run
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         visits, folder = endpoint_visits(batch, SESSION_GAP), f"{path}/visits/{BATCH}={epoch_id}"
         if epoch_id:
-            before, oldest = _kept_visits(spark, path, epoch_id - 1)
-            if oldest is not None:
-                visits = endpoint_visits(batch.where(F.unix_timestamp("event_time") >= oldest), SESSION_GAP)
-            visits = visits.unionByName(before.where("not finished").select(*visits.columns)).groupBy("host", "slot", "endpoint").agg(
+            before, time = _open_visits(spark, path, epoch_id - 1, latest.pop(epoch_id - 1, None))
+            if time is not None:
+                visits = endpoint_visits(batch.where(F.unix_timestamp("event_time") >= time - LATEST_SECONDS), SESSION_GAP)
+            visits = visits.unionByName(before.select(*visits.columns)).groupBy("host", "slot", "endpoint").agg(
                 F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
-        with_sessions(visits, SESSION_GAP).write.mode("overwrite").parquet(folder)
-        kept, _ = _kept_visits(spark, path, epoch_id)
-        session_totals(kept.where("finished")).write.mode("overwrite").parquet(f"{path}/finished/{BATCH}={epoch_id}")
+        visits = visits.persist(StorageLevel.DISK_ONLY)
+        sessions = with_sessions(visits, SESSION_GAP).persist(StorageLevel.DISK_ONLY)
+        try:
+            latest[epoch_id] = _latest(visits)
+            finished = _finished(latest[epoch_id])
+            sessions.where(~finished).write.mode("overwrite").parquet(folder)
+            session_totals(sessions.where(finished)).write.mode("overwrite").parquet(f"{path}/finished/{BATCH}={epoch_id}")
+        finally:
+            sessions.unpersist()
+            visits.unpersist()
         written.append(folder)
         if len(written) > 2:
             remove_folder(spark, written.pop(0))
@@ -196,7 +214,7 @@ def read_sessions(spark: SparkSession, path: str) -> DataFrame:
     """All sessions as of the last finished micro-batch, open ones included."""
     number = int(newest_batch(spark, f"{path}/finished").rpartition("=")[2])
     finished = spark.read.parquet(f"{path}/finished").where(F.col(BATCH) <= number).drop(BATCH)
-    return finished.unionByName(session_totals(_kept_visits(spark, path, number)[0].where("not finished")))
+    return finished.unionByName(session_totals(_open_visits(spark, path, number)[0]))
 
 
 def live_visitor_sessions(spark: SparkSession, folder: str, out_dir: str, checkpoint: str, until: Until | None = None,

@@ -45,3 +45,33 @@ def test_live_sessions_equal_those_of_the_whole_log(spark, small_data, scratch):
     columns = ["host", "session_start", "session_end", "n", "endpoints"]
     want = visitor_sessions(logs.parse_access_logs(lines)).select(*columns).collect()
     assert want and Counter(map(tuple, found.select(*columns).collect())) == Counter(map(tuple, want))
+
+
+def test_each_line_is_read_once(spark, scratch):
+    folder, out, checkpoint = (os.path.join(scratch, name) for name in ("in", "out", "checkpoint"))
+    _feed(spark, folder, [_line("a", 4, "10:00"), _line("b", 4, "10:10")])
+    read = []
+
+    def until(query) -> None:
+        query.processAllAvailable()
+        _feed(spark, folder, [_line("a", 4, "10:20"), _line("b", 9, "10:10"), _line("c", 9, "10:10")])
+        query.processAllAvailable()
+        read.extend(progress.numInputRows for progress in query.recentProgress if progress.numInputRows)
+
+    assert logs.live_visitor_sessions(spark, folder, out, checkpoint, until).count() == 4
+    assert read == [2, 3]
+
+
+def test_batches_without_a_visit_change_nothing(spark, scratch):
+    folder, out, checkpoint = (os.path.join(scratch, name) for name in ("in", "out", "checkpoint"))
+    found = []
+
+    def until(query) -> None:
+        for lines in (["no log line", ""], [_line("a", 4, "10:00")], ["no log line"], [_line("a", 4, "10:05", "/b"), _line("", 4, "10:05")]):
+            _feed(spark, folder, lines)
+            query.processAllAvailable()
+            found.append([(r.host[0], r.n, r.endpoints) for r in logs.read_sessions(spark, out).collect() if r.host.startswith("a")])
+
+    os.makedirs(folder)
+    logs.live_visitor_sessions(spark, folder, out, checkpoint, until)
+    assert found == [[], [("a", 1, 1)], [("a", 1, 1)], [("a", 2, 2)]]
